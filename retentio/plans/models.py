@@ -218,3 +218,132 @@ def hyperparameter_tune(spark: SparkSession, base: str, n_trials: int = 5, seed:
     return spark.createDataFrame(
         rows, "trial int, max_depth int, learning_rate double, lstm_hidden int, roc_auc double, "
               "precision_at_k double, is_best boolean")
+
+
+# ----------------------------------------------------------------------------- batch scoring
+
+SCORING_DATE = dt.date(2026, 12, 16)
+DEFAULT_RUN_AT = dt.datetime(2027, 1, 1)
+
+
+def live_examples(spark: SparkSession, base: str, feature_date: dt.date) -> DataFrame:
+    """Every subscription live on ``feature_date`` with static features and sequence."""
+    from retentio.operators.spine import live_spine
+
+    t = Tables(spark, base)
+    state = merge_state(t.subscriptions)
+    spine = live_spine(state, [feature_date]).select(
+        "sbsc_id", "feature_date", "user_id", "prod_id", F.lit(None).cast("int").alias("label"))
+    feats = build_feature_table(spine, t.payments, t.plan_changes, t.web_logs, [feature_date])
+    seqs = build_seq(spine, state, t.payments, t.web_logs, [feature_date]).select(
+        "sbsc_id", "feature_date", "seq")
+    return feats.join(seqs, ["sbsc_id", "feature_date"])
+
+
+def score_events(model: E.Ensemble, ex: DataFrame, run_at: dt.datetime,
+                 threshold: float = 0.70) -> DataFrame:
+    """Score-history rows for examples: rounded score, level, top-3 factors as JSON."""
+    from retentio.functions.scoring import risk_level, stable_id
+
+    scored = model.score(ex).select("sbsc_id", "feature_date", "user_id", "prod_id", "score")
+    factors = (E.top_factors(model, ex, 3)
+               .groupBy("sbsc_id", "feature_date")
+               .agg(F.array_sort(F.collect_list(F.struct("rank", "name", "contribution")))
+                    .alias("f")))
+    explanation = F.to_json(F.struct(F.transform("f", lambda x: F.struct(
+        x["name"].alias("name"), x["contribution"].alias("contribution"))).alias("top_factors")))
+    score4 = F.round("score", 4).cast("decimal(5,4)")
+    return (scored.join(factors, ["sbsc_id", "feature_date"], "left")
+            .select(stable_id(F.lit(model.version), F.col("sbsc_id"), F.col("feature_date"))
+                    .alias("id"), "sbsc_id", "user_id", "prod_id",
+                    F.lit("daily_batch").alias("event_type"), "feature_date",
+                    score4.alias("score"), F.lit(threshold).cast("decimal(5,4)").alias("threshold"),
+                    risk_level(score4).alias("risk_level"),
+                    F.lit(model.version).alias("model_version"),
+                    F.coalesce(explanation, F.lit('{"top_factors":[]}')).alias("explanation"),
+                    F.lit(run_at).cast("timestamp").alias("scored_at")))
+
+
+def daily_batch_scoring(spark: SparkSession, base: str, feature_date: dt.date = SCORING_DATE,
+                        version: str = DEFAULT_VERSION, run_at: dt.datetime = DEFAULT_RUN_AT,
+                        history_path: str | None = None,
+                        serving_root: str | None = None) -> DataFrame:
+    """Score a date with a stored ensemble, append the history once, refresh current scores.
+
+    The history append is keyed by a stable id (so a rerun adds nothing) and
+    the serving table gets a new committed snapshot built from the previous
+    one, never overwriting the snapshot it reads.
+    """
+    from retentio.operators.scores import upsert_user_metrics, user_metrics
+    from retentio.session import fresh_work_path
+    from retentio.sources.snapshots import append_new, read_latest, write_version
+
+    t = Tables(spark, base)
+    model = trained_ensemble(spark, base, version)
+    rows = score_events(model, live_examples(spark, base, feature_date), run_at)
+    if history_path is None:
+        history_path = fresh_work_path(spark, "score_history")
+        t.scored_events.write.parquet(history_path)
+    event_cols = [c for c in t.scored_events.columns]
+    append_new(spark, rows.select(*event_cols), history_path, "id")
+    if serving_root is None:
+        serving_root = fresh_work_path(spark, "serving")
+        write_version(spark, user_metrics(t.scored_events), serving_root)
+    current = read_latest(spark, serving_root)
+    write_version(spark, upsert_user_metrics(current, rows.select(*event_cols)), serving_root)
+    stored = spark.read.parquet(history_path).join(rows.select("id", "sbsc_id", "risk_level"),
+                                                   "id")
+    return stored.select("id", "sbsc_id", "user_id", "prod_id", "event_type", "feature_date",
+                         "score", "threshold", "risk_level", "model_version", "explanation")
+
+
+# ----------------------------------------------------------------------------- retraining
+
+def monthly_retrain(spark: SparkSession, base: str,
+                    months: Sequence[dt.date] = (dt.date(2026, 12, 1),), n_trials: int = 3,
+                    seed: int = 42, k: int = 10) -> DataFrame:
+    """For each month: tune on data labelled before it, refit, gate and store a version.
+
+    Known data for month M: feature dates whose 7-day horizon ends before M.
+    The last four weeks of those are the validation set; the gate applies the
+    three quality targets to validation scores.  A version is stored for every
+    month, and its row says whether it passed.
+    """
+    from retentio.operators.metrics import kpi_gate
+    from retentio.operators.spine import DEFAULT_HORIZON
+
+    out = []
+    ex_all = examples(spark, base).persist()
+    for month in months:
+        known = ex_all.where(F.date_add("feature_date", DEFAULT_HORIZON) < F.lit(month))
+        val_from = month - dt.timedelta(days=28)
+        split = split_column(F.col("feature_date"), DEFAULT_HORIZON, val_from, month)
+        known = known.withColumn("split", split).where(F.col("split").isNotNull())
+        train = known.where(F.col("split") == "train").persist()
+        valid = known.where(F.col("split") == "validation").persist()
+        best = None
+        for t_, depth, rate, hidden in draw_trials(n_trials, seed):
+            model = E.fit_ensemble(train, {"max_depth": depth, "learning_rate": rate},
+                                   hidden=hidden, epochs=3, lr=0.05)
+            model.version = f"trial-{t_}"
+            auc = E.evaluate(model, valid, k).first()["roc_auc"]
+            if auc is not None and (best is None or auc > best[0]):
+                best = (auc, depth, rate, hidden)
+        _, depth, rate, hidden = best
+        final = E.fit_ensemble(train.unionByName(valid),
+                               {"max_depth": depth, "learning_rate": rate}, hidden=hidden)
+        version = f"monthly-{month:%Y-%m}"
+        final.version = version
+        scored = final.score(valid).withColumn("model_version", F.lit(version))
+        metrics = compute_metrics(scored, ["model_version"], k,
+                                  order=[F.col("sbsc_id").desc(), F.col("feature_date").desc()])
+        gate = kpi_gate(metrics).first()
+        final.save(spark, model_root(spark, base), version)
+        out.append((month, version, depth, float(rate), hidden, gate["roc_auc"], gate["pr_auc"],
+                    gate["precision_at_k"], bool(gate["passed"])))
+        train.unpersist()
+        valid.unpersist()
+    ex_all.unpersist()
+    return spark.createDataFrame(out, "month date, model_version string, max_depth int, "
+                                      "learning_rate double, lstm_hidden int, roc_auc double, "
+                                      "pr_auc double, precision_at_k double, passed boolean")
