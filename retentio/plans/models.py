@@ -50,9 +50,15 @@ def split_rows(ex: DataFrame, split: str) -> DataFrame:
 
 
 def model_root(spark: SparkSession, base: str) -> str:
-    """Model store folder for one data folder, under the shared work folder."""
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:10]
-    return work_path(spark, "models", tag)
+    """Model store folder for one data folder and one set of training settings.
+
+    The folder name fingerprints the data path, the feature list and the
+    default training parameters, so a change to any of them never reuses a
+    model trained under the old ones.
+    """
+    key = repr((base.rstrip("/"), STATIC_FEATURES, sorted(gbdt.DEFAULT_PARAMS.items()),
+                lstm.ORDER, 16, 5, 0.01))
+    return work_path(spark, "models", hashlib.sha1(key.encode()).hexdigest()[:12])
 
 
 def trained_ensemble(spark: SparkSession, base: str, version: str = DEFAULT_VERSION,

@@ -19,9 +19,15 @@ from retentio.sources.snapshots import path_exists
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite only the partitions of ``partition_col`` present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    """Overwrite only the partitions of ``partition_col`` present in ``df``.
+
+    The REBALANCE hint lets adaptive execution cluster rows by partition
+    value while splitting large values and merging small ones to the advisory
+    partition size, so each date gets a few right-sized files rather than one
+    file per task.
+    """
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
 def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, partition_col: str,
