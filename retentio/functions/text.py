@@ -25,9 +25,14 @@ def _nfc_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+# Marked non-deterministic only so the optimizer never copies the call into a
+# pushed-down filter, which would run the Python worker twice per row.
+_nfc_once = _nfc_udf.asNondeterministic()
+
+
 def nfc(col: Column | str) -> Column:
     """Unicode NFC form of a string column; NULL stays NULL."""
-    return _nfc_udf(F.col(col) if isinstance(col, str) else col)
+    return _nfc_once(F.col(col) if isinstance(col, str) else col)
 
 
 def page_path(col: Column | str) -> Column:

@@ -26,8 +26,15 @@ def payments_typed(payments: DataFrame) -> DataFrame:
 
 
 def dedupe(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """One row per key, for tables whose repeated keys are exact copies."""
-    return df.dropDuplicates([key] if isinstance(key, str) else key)
+    """One row per key, for tables whose repeated keys are exact copies.
+
+    Because copies agree on every column, a ``distinct`` over the projected
+    columns keeps one row per key; it plans as a hash aggregate with
+    map-side combining, where ``dropDuplicates(key)`` would sort.  ``key``
+    documents the identity the caller relies on.
+    """
+    del key
+    return df.distinct()
 
 
 def plan_changes_typed(changes: DataFrame) -> DataFrame:
@@ -45,15 +52,16 @@ def behaviour_flags(logs: DataFrame) -> DataFrame:
 
     Only rows with at least one flag are returned; copies are kept.
     """
-    path = page_path("page")
-    query = F.lower(nfc(F.when(path == SEARCH_PAGE, F.col("search_query"))))
-    flagged = (logs
-               .where(F.col("user_id").isNotNull())
-               .select("log_id", F.lower("user_id").alias("user_key"),
-                       F.to_date("event_ts").alias("day"), "received_at",
-                       (path == CANCEL_PAGE).alias("is_cancel_visit"),
-                       (path == FAQ_CANCEL_PAGE).alias("is_faq_cancel"),
-                       ((path == SEARCH_PAGE) & cancel_keyword_match(query)).alias("is_cancel_search")))
+    relevant = (logs.where(F.col("user_id").isNotNull())
+                .withColumn("_path", page_path("page"))
+                .where(F.col("_path").isin(CANCEL_PAGE, FAQ_CANCEL_PAGE, SEARCH_PAGE)))
+    # NFC runs only on search rows that survived the cheap JVM-side filters.
+    query = F.lower(nfc(F.when(F.col("_path") == SEARCH_PAGE, F.col("search_query"))))
+    flagged = relevant.select(
+        "log_id", F.lower("user_id").alias("user_key"), F.to_date("event_ts").alias("day"),
+        "received_at", (F.col("_path") == CANCEL_PAGE).alias("is_cancel_visit"),
+        (F.col("_path") == FAQ_CANCEL_PAGE).alias("is_faq_cancel"),
+        ((F.col("_path") == SEARCH_PAGE) & cancel_keyword_match(query)).alias("is_cancel_search"))
     return flagged.where(F.col("is_cancel_visit") | F.col("is_faq_cancel") | F.col("is_cancel_search"))
 
 

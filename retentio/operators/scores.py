@@ -136,8 +136,8 @@ def serve_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Answer each score request from the history as of its request time."""
     from retentio.operators.asof import asof_backward
 
-    reqs = requests.dropDuplicates(["request_id"]).select(
-        "request_id", "user_id", "prod_id", "requested_at")
+    # Repeated request ids are exact copies (retries), so distinct keeps one each.
+    reqs = requests.select("request_id", "user_id", "prod_id", "requested_at").distinct()
     ev = events.where(F.col("score").isNotNull()).select(
         "user_id", "prod_id", "scored_at", F.col("id").alias("event_id"), "model_version",
         "score", "explanation")

@@ -56,7 +56,7 @@ def clean_payments(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = F.col("status").isin(*PAYMENT_STATUSES)
     cols = ["payment_id", "user_id", "prod_id", "paid_at", "pay_date", "status", "amount",
             "coupon_amt", "pay_method", "fail_code"]
-    good = typed.where(ok).select(*cols).dropDuplicates(["payment_id"])
+    good = typed.where(ok).select(*cols).distinct()  # repeated ids are exact copies
     bad = typed.where(~ok | F.col("status").isNull()).select(*cols) \
         .withColumn("reason", F.lit("unknown_status"))
     return good, bad
@@ -73,7 +73,7 @@ def ingest_payments(spark: SparkSession, payments: DataFrame, path: str,
 def clean_plan_changes(changes: DataFrame) -> DataFrame:
     return plan_changes_typed(changes).select(
         "change_id", "user_id", "prod_id", "changed_at", "change_date", "from_tier", "to_tier",
-        "is_switch", "is_downgrade").dropDuplicates(["change_id"])
+        "is_switch", "is_downgrade").distinct()  # repeated ids are exact copies
 
 
 def ingest_plan_changes(spark: SparkSession, changes: DataFrame, path: str) -> DataFrame:
