@@ -36,16 +36,17 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, partition
 
     The stored rows of the touched partitions are unioned with the batch,
     de-duplicated, staged, and then written over just those partitions, so
-    the table is never overwritten while it is being read.
+    the table is never overwritten while it is being read.  A first load has
+    nothing stored to read, so it writes the de-duplicated batch directly.
     """
-    if path_exists(spark, path):
-        touched = batch.select(partition_col).distinct()
-        stored = spark.read.parquet(path).join(touched, partition_col, "left_semi")
-        merged = stored.unionByName(batch.select(*stored.columns)).dropDuplicates([key])
-    else:
-        merged = batch.dropDuplicates([key])
+    if not path_exists(spark, path):
+        write_partitions(batch.dropDuplicates([key]), path, partition_col)
+        return
+    touched = batch.select(partition_col).distinct()
+    stored = spark.read.parquet(path).join(touched, partition_col, "left_semi")
+    merged = stored.unionByName(batch.select(*stored.columns)).dropDuplicates([key])
     staging = fresh_work_path(spark, "staging")
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    write_partitions(merged, staging, partition_col)
     write_partitions(spark.read.parquet(staging), path, partition_col)
 
 

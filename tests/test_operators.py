@@ -17,6 +17,7 @@ from retentio.operators.scores import upsert_user_metrics, user_metrics
 from retentio.operators.spine import churn_labels, time_split
 from retentio.operators.state import merge_state, upsert_state
 from retentio.sources.csv import read_headed_csv
+from retentio.sources.ingest import merge_partitions
 
 D = dt.date
 
@@ -293,3 +294,18 @@ def test_csv_edges(spark, tmp_path):
     assert rows["6"]["c"] == "8" and rows["6"]["_corrupt_record"] is not None
     assert rows['x "q"']["b"] == "l1\nl2" and rows['x "q"']["c"] == " z"
     assert len(rows) == 4
+
+
+# ----------------------------------------------------------------------------- partitioned upsert
+
+def test_merge_partitions_upserts_touched_dates_only(spark, tmp_path):
+    path = str(tmp_path / "t")
+    d1, d2, d3 = dt.date(2026, 7, 1), dt.date(2026, 7, 2), dt.date(2026, 7, 3)
+    first = spark.createDataFrame(
+        [("a", d1, 1), ("a", d1, 1), ("b", d2, 2), ("c", d2, 3)], "k string, d date, v int")
+    merge_partitions(spark, first, path, "d", "k")
+    later = spark.createDataFrame(
+        [("c", d2, 3), ("e", d2, 5), ("f", d3, 6), ("f", d3, 6)], "k string, d date, v int")
+    merge_partitions(spark, later, path, "d", "k")
+    got = sorted((r["k"], r["d"], r["v"]) for r in spark.read.parquet(path).collect())
+    assert got == [("a", d1, 1), ("b", d2, 2), ("c", d2, 3), ("e", d2, 5), ("f", d3, 6)]
