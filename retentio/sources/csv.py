@@ -8,12 +8,14 @@ too many fields are kept and flagged in ``_corrupt_record``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from retentio.sources.snapshots import path_exists
+
 RISK_LEVELS = ("high", "medium", "low")
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?Z?$"
@@ -84,3 +86,37 @@ def valid_metrics(lines: DataFrame) -> DataFrame:
                        F.col("m.v.risk_level").alias("risk_level"),
                        F.col("m.v.model_version").alias("model_version"),
                        F.col("m.scored_at").alias("scored_at"))
+
+
+def csv_append(spark: SparkSession, paths: str | Sequence[str], table_path: str,
+               transform: Callable[[DataFrame], DataFrame] | None = None,
+               multi_line: bool = False) -> int:
+    """Append headed CSV files to a Parquet table: extract, transform, align, load.
+
+    Every field is read as text (no inference pass).  ``transform`` is an
+    optional whole-batch hook (identity by default).  The table's columns fix
+    the layout: a batch column the table lacks is dropped, and a table column
+    the batch lacks raises before anything is written.  A first load takes
+    the batch's own columns.  An empty batch writes nothing.  The append is
+    one Spark write, so its files are committed together or not at all.
+    Returns the number of rows appended.
+    """
+    reader = spark.read.option("header", True).option("escape", '"') \
+        .option("multiLine", multi_line).option("inferSchema", False)
+    batch = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    if transform is not None:
+        batch = batch.transform(transform)
+    if path_exists(spark, table_path):
+        columns = spark.read.parquet(table_path).columns
+        missing = [c for c in columns if c not in batch.columns]
+        if missing:
+            raise ValueError(f"batch lacks table columns {missing}")
+        batch = batch.select(*columns)
+    batch = batch.persist()
+    try:
+        n = batch.count()
+        if n:
+            batch.write.mode("append").parquet(table_path)
+        return n
+    finally:
+        batch.unpersist()

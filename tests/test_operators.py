@@ -16,7 +16,7 @@ from retentio.operators.promotions import coupon_cap
 from retentio.operators.scores import upsert_user_metrics, user_metrics
 from retentio.operators.spine import churn_labels, time_split
 from retentio.operators.state import merge_state, upsert_state
-from retentio.sources.csv import read_headed_csv
+from retentio.sources.csv import csv_append, read_headed_csv
 from retentio.sources.ingest import merge_partitions
 
 D = dt.date
@@ -309,3 +309,27 @@ def test_merge_partitions_upserts_touched_dates_only(spark, tmp_path):
     merge_partitions(spark, later, path, "d", "k")
     got = sorted((r["k"], r["d"], r["v"]) for r in spark.read.parquet(path).collect())
     assert got == [("a", d1, 1), ("b", d2, 2), ("c", d2, 3), ("e", d2, 5), ("f", d3, 6)]
+
+
+def test_csv_append_aligns_hooks_and_skips_empty(spark, tmp_path):
+    table = str(tmp_path / "table")
+    first = tmp_path / "a.csv"
+    first.write_text("user_id,score\nu1,0.5\nu2,\n", encoding="utf-8")
+    assert csv_append(spark, str(first), table) == 2
+    later = tmp_path / "b.csv"
+    later.write_text("extra,score,user_id\nx,0.9,U3\n", encoding="utf-8")
+    def lower_user(df):
+        return df.withColumn("user_id", F.lower("user_id"))
+
+    assert csv_append(spark, str(later), table, transform=lower_user) == 1
+    empty = tmp_path / "c.csv"
+    empty.write_text("user_id,score\n", encoding="utf-8")
+    assert csv_append(spark, str(empty), table) == 0
+    short = tmp_path / "d.csv"
+    short.write_text("user_id\nu4\n", encoding="utf-8")
+    with pytest.raises(ValueError):
+        csv_append(spark, str(short), table)
+    back = spark.read.parquet(table)
+    assert back.columns == ["user_id", "score"]
+    assert sorted((r["user_id"], r["score"]) for r in back.collect()) == [
+        ("u1", "0.5"), ("u2", None), ("u3", "0.9")]
