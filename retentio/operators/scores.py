@@ -8,7 +8,7 @@ before the shuffle instead of being sorted in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions.json import top_factors
@@ -149,3 +149,66 @@ def serve_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
                          "model_version", score.alias("score"),
                          risk_level(F.col("score")).alias("risk_level"),
                          factors.alias("top_factors"))
+
+
+def _dense(counts: Column, bins: int) -> Column:
+    """A ``bins``-long array of counts from an array of (bin, n) structs; missing bins are 0."""
+    m = F.map_from_entries(counts)
+    return F.transform(F.sequence(F.lit(0), F.lit(bins - 1)),
+                       lambda i: F.coalesce(F.element_at(m, i), F.lit(0).cast("bigint")))
+
+
+def _shares(counts: Column, bins: int) -> Column:
+    """Bin shares smoothed by half a count per bin, so an empty bin never divides by zero."""
+    total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, x: a + x)
+    return F.transform(counts, lambda x: (x + F.lit(0.5)) / (total + F.lit(0.5 * bins)))
+
+
+def _mean(total: str, n: str) -> Column:
+    """Mean from an exact decimal sum, divided once in double precision."""
+    return F.sum(total).cast("double") / F.sum(n)
+
+
+def score_drift(events: DataFrame, bins: int = 10, alert_at: float = 0.2) -> DataFrame:
+    """Weekly score-distribution shift of each model version against its first month.
+
+    A version's reference is the calendar month in which it first scored,
+    the scores closest to its training data.  Scores fall into ``bins``
+    equal-width bins of [0, 1]; for each (version, ISO week starting Monday)
+    the population stability index ``sum((a - e) * ln(a / e))`` compares the
+    week's smoothed bin shares ``a`` with the reference shares ``e``.  A week
+    at or above ``alert_at`` is flagged as drifted.
+
+    The de-duplicated scores are reduced once to counts per (version, week,
+    month, bin), combined map-side; everything after that works on at most
+    ``bins`` rows per version and week.
+    """
+    slim = events.where(F.col("score").isNotNull()).select(*SCORE_KEY, "scored_at", "id", "score")
+    s = latest_per_key(slim, SCORE_KEY, ["scored_at", "id"]).select(
+        "model_version", "feature_date", "score")
+    bin_of = F.floor(F.col("score").cast("double") * bins).cast("int")
+    s = s.withColumn("bin", F.greatest(F.least(bin_of, F.lit(bins - 1)), F.lit(0)))
+    cells = s.groupBy(
+        "model_version", F.date_trunc("week", "feature_date").cast("date").alias("week_start"),
+        F.trunc("feature_date", "month").alias("month"), "bin").agg(
+        F.count("*").alias("n"), F.sum("score").alias("score_sum"))
+    first = Window.partitionBy("model_version")
+    cells = cells.withColumn("reference_month", F.min("month").over(first))
+    ref = (cells.where(F.col("month") == F.col("reference_month"))
+           .groupBy("model_version", "reference_month", "bin")
+           .agg(F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum"))
+           .groupBy("model_version", "reference_month")
+           .agg(F.collect_list(F.struct("bin", "n")).alias("_rc"),
+                _mean("score_sum", "n").alias("reference_mean_score")))
+    weekly = (cells.groupBy("model_version", "week_start", "bin")
+              .agg(F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum"))
+              .groupBy("model_version", "week_start")
+              .agg(F.collect_list(F.struct("bin", "n")).alias("_wc"),
+                   F.sum("n").alias("n"), _mean("score_sum", "n").alias("mean_score")))
+    both = weekly.join(ref, "model_version")
+    a, e = _shares(_dense(F.col("_wc"), bins), bins), _shares(_dense(F.col("_rc"), bins), bins)
+    terms = F.zip_with(a, e, lambda x, y: (x - y) * F.log(x / y))
+    psi = F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
+    return both.select("model_version", "week_start", "reference_month", "n", "mean_score",
+                       "reference_mean_score", psi.alias("psi"),
+                       (psi >= F.lit(alert_at)).alias("drifted"))

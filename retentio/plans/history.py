@@ -93,3 +93,10 @@ def threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
 
 def model_kpi_gate(spark: SparkSession, base: str) -> DataFrame:
     return M.kpi_gate(compute_metrics(spark, base))
+
+
+def score_drift(spark: SparkSession, base: str, bins: int = 10,
+                alert_at: float = 0.2) -> DataFrame:
+    """Weekly population stability index of each model version's scores against
+    its first scoring month, flagging weeks that call for retraining."""
+    return S.score_drift(Tables(spark, base).scored_events, bins, alert_at)

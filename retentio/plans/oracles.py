@@ -601,3 +601,37 @@ pairs AS (
 SELECT query_id, CAST(rk AS INT) AS rank, passage_id, cosine FROM (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY cosine DESC, passage_id) AS rk
   FROM pairs) WHERE rk <= 3"""
+
+ORACLE_SQL["score_drift"] = f"""WITH {SCORES},
+b AS (SELECT model_version, feature_date, score,
+             greatest(least(CAST(floor(CAST(score AS DOUBLE) * 10) AS INT), 9), 0) AS bin FROM sc),
+refm AS (SELECT model_version, min(date_trunc('month', feature_date)) AS reference_month
+         FROM b GROUP BY ALL),
+bins AS (SELECT CAST(x AS INT) AS bin FROM range(10) t(x)),
+wk AS (SELECT DISTINCT model_version, CAST(date_trunc('week', feature_date) AS DATE) AS week_start
+       FROM b),
+wc AS (SELECT wk.model_version, week_start, bins.bin, count(b.score) AS n
+       FROM wk CROSS JOIN bins
+       LEFT JOIN b ON b.model_version = wk.model_version AND b.bin = bins.bin
+                  AND CAST(date_trunc('week', b.feature_date) AS DATE) = wk.week_start
+       GROUP BY ALL),
+rc AS (SELECT r.model_version, bins.bin, count(b.score) AS n
+       FROM refm r CROSS JOIN bins
+       LEFT JOIN b ON b.model_version = r.model_version AND b.bin = bins.bin
+                  AND date_trunc('month', b.feature_date) = r.reference_month
+       GROUP BY ALL),
+ws AS (SELECT *, (n + 0.5) / (sum(n) OVER (PARTITION BY model_version, week_start) + 5.0) AS a
+       FROM wc),
+rs AS (SELECT *, (n + 0.5) / (sum(n) OVER (PARTITION BY model_version) + 5.0) AS e FROM rc),
+psi AS (SELECT ws.model_version, week_start, sum((a - e) * ln(a / e)) AS psi
+        FROM ws JOIN rs USING (model_version, bin) GROUP BY ALL),
+wm AS (SELECT model_version, CAST(date_trunc('week', feature_date) AS DATE) AS week_start,
+              count(*) AS n, CAST(sum(score) AS DOUBLE) / count(*) AS mean_score FROM b GROUP BY ALL),
+rm AS (SELECT b.model_version, CAST(sum(score) AS DOUBLE) / count(*) AS reference_mean_score
+       FROM b JOIN refm r ON b.model_version = r.model_version
+                          AND date_trunc('month', b.feature_date) = r.reference_month
+       GROUP BY ALL)
+SELECT wm.model_version, wm.week_start, CAST(refm.reference_month AS DATE) AS reference_month,
+       wm.n, wm.mean_score, rm.reference_mean_score, psi.psi, psi.psi >= 0.2 AS drifted
+FROM wm JOIN psi USING (model_version, week_start) JOIN refm USING (model_version)
+JOIN rm USING (model_version)"""
