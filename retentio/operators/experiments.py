@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retentio.functions.scoring import risk_level
 from retentio.functions.text import norm_status
 from retentio.operators.clean import dedupe
 
@@ -16,12 +17,20 @@ KPI_TO = dt.date(2026, 12, 31)
 REDEEM_DAYS = 30
 
 
+def arm_bucket(user_id: Column, salt: str = DEFAULT_SALT) -> Column:
+    """Stable bucket 0-99 of a user: the first 8 hex digits of md5(salt ':' lower(user_id)) mod 100."""
+    digest = F.md5(F.concat(F.lit(salt + ":"), F.lower(user_id)))
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
+
+
+def arm_of(bucket: Column, treatment_pct: int = 50) -> Column:
+    return F.when(bucket < treatment_pct, "treatment").otherwise("control")
+
+
 def ab_assign(users: DataFrame, salt: str = DEFAULT_SALT, treatment_pct: int = 50) -> DataFrame:
-    """Stable arm per user: the first 8 hex digits of md5(salt ':' lower(user_id)) mod 100."""
-    digest = F.md5(F.concat(F.lit(salt + ":"), F.lower("user_id")))
-    bucket = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
-    return users.select("user_id", bucket.alias("bucket")).withColumn(
-        "arm", F.when(F.col("bucket") < treatment_pct, "treatment").otherwise("control"))
+    """Stable arm per user from its bucket; the same user always lands in the same arm."""
+    return users.select("user_id", arm_bucket(F.col("user_id"), salt).alias("bucket")).withColumn(
+        "arm", arm_of(F.col("bucket"), treatment_pct))
 
 
 def issued_coupons(action_log: DataFrame) -> DataFrame:
@@ -129,3 +138,45 @@ def daily_active_users_approx(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     return signed.groupBy(F.to_date("event_ts").alias("day")).agg(
         F.approx_count_distinct(F.lower("user_id"), rsd).alias("users"),
         F.count("*").alias("rows"))
+
+
+def churn_uplift_by_segment(state: DataFrame, events: DataFrame, products: DataFrame,
+                            salt: str = DEFAULT_SALT, treatment_pct: int = 50,
+                            first: dt.date = KPI_FROM, last: dt.date = KPI_TO) -> DataFrame:
+    """Churn of treatment against control per product category and risk level.
+
+    The units are subscriptions live at some time in [first, last] whose
+    (user, product) was scored in that span; the segment is the category of
+    the product and the risk level of the highest such score.  A unit has
+    churned when it ended within the span.  ``uplift`` is the control churn
+    rate minus the treatment churn rate: how much churn the retention
+    actions removed in that segment.
+
+    The arm is a pure function of the user id, computed on each row, so no
+    join to the subscriber table is needed; the highest score per (user,
+    product) is combined map-side before its shuffle, and the product table
+    is a small dimension.
+    """
+    lo, hi = F.lit(first), F.lit(last)
+    live = state.where((F.col("start_dt") <= hi)
+                       & (F.col("sbsc_end_dt").isNull() | (F.col("sbsc_end_dt") >= lo)))
+    top = (events.where(F.col("score").isNotNull() & F.col("feature_date").between(lo, hi))
+           .groupBy("user_id", "prod_id").agg(F.max("score").alias("max_score")))
+    units = (live.select("sbsc_id", "user_id", "prod_id", "sbsc_end_dt")
+             .join(top, ["user_id", "prod_id"])
+             .join(products.select("prod_id", "category"), "prod_id")
+             .select("category", risk_level("max_score").alias("risk_level"),
+                     arm_of(arm_bucket(F.col("user_id"), salt), treatment_pct).alias("arm"),
+                     F.col("sbsc_end_dt").between(lo, hi).alias("churned")))
+    is_t = F.col("arm") == "treatment"
+    g = units.groupBy("category", "risk_level").agg(
+        F.count_if(is_t).alias("treatment_subs"),
+        F.count_if(is_t & F.col("churned")).alias("treatment_churned"),
+        F.count_if(~is_t).alias("control_subs"),
+        F.count_if(~is_t & F.col("churned")).alias("control_churned"))
+    t_rate = F.when(F.col("treatment_subs") > 0,
+                    F.col("treatment_churned") / F.col("treatment_subs"))
+    c_rate = F.when(F.col("control_subs") > 0, F.col("control_churned") / F.col("control_subs"))
+    return g.select("category", "risk_level", "treatment_subs", "treatment_churned",
+                    t_rate.alias("treatment_churn_rate"), "control_subs", "control_churned",
+                    c_rate.alias("control_churn_rate"), (c_rate - t_rate).alias("uplift"))

@@ -21,6 +21,15 @@ def campaign_kpis(spark: SparkSession, base: str, salt: str = X.DEFAULT_SALT) ->
                            t.payments)
 
 
+def coupon_uplift_by_segment(spark: SparkSession, base: str,
+                             salt: str = X.DEFAULT_SALT) -> DataFrame:
+    """Treatment minus control churn per product category and risk level, to show
+    where the retention rules pay off."""
+    t = Tables(spark, base)
+    return X.churn_uplift_by_segment(merge_state(t.subscriptions), t.scored_events, t.products,
+                                     salt)
+
+
 def churn_rate_monthly(spark: SparkSession, base: str) -> DataFrame:
     return X.churn_rate_monthly(merge_state(Tables(spark, base).subscriptions))
 

@@ -635,3 +635,30 @@ SELECT wm.model_version, wm.week_start, CAST(refm.reference_month AS DATE) AS re
        wm.n, wm.mean_score, rm.reference_mean_score, psi.psi, psi.psi >= 0.2 AS drifted
 FROM wm JOIN psi USING (model_version, week_start) JOIN refm USING (model_version)
 JOIN rm USING (model_version)"""
+
+ORACLE_SQL["coupon_uplift_by_segment"] = f"""WITH {STATE},
+top AS (SELECT user_id, prod_id, max(score) AS max_score FROM scored_events
+        WHERE score IS NOT NULL AND feature_date BETWEEN DATE '2026-07-01' AND DATE '2026-12-31'
+        GROUP BY ALL),
+u AS (
+  SELECT p.category,
+         CASE WHEN max_score >= 0.70 THEN 'high' WHEN max_score >= 0.40 THEN 'medium' ELSE 'low' END
+           AS risk_level,
+         CASE WHEN CAST(('0x' || substr(md5('retention-2026h2:' || lower(st.user_id)), 1, 8))::UBIGINT
+                        % 100 AS INT) < 50 THEN 'treatment' ELSE 'control' END AS arm,
+         coalesce(st.sbsc_end_dt BETWEEN DATE '2026-07-01' AND DATE '2026-12-31', false) AS churned
+  FROM st JOIN top USING (user_id, prod_id) JOIN products p USING (prod_id)
+  WHERE st.start_dt <= DATE '2026-12-31'
+    AND (st.sbsc_end_dt IS NULL OR st.sbsc_end_dt >= DATE '2026-07-01')),
+g AS (SELECT category, risk_level,
+             count(*) FILTER (WHERE arm = 'treatment') AS treatment_subs,
+             count(*) FILTER (WHERE arm = 'treatment' AND churned) AS treatment_churned,
+             count(*) FILTER (WHERE arm = 'control') AS control_subs,
+             count(*) FILTER (WHERE arm = 'control' AND churned) AS control_churned
+      FROM u GROUP BY ALL)
+SELECT *, CASE WHEN treatment_subs > 0 THEN treatment_churned / treatment_subs END
+            AS treatment_churn_rate,
+          CASE WHEN control_subs > 0 THEN control_churned / control_subs END AS control_churn_rate,
+          CASE WHEN control_subs > 0 THEN control_churned / control_subs END
+          - CASE WHEN treatment_subs > 0 THEN treatment_churned / treatment_subs END AS uplift
+FROM g"""
