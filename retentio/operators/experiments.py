@@ -180,3 +180,23 @@ def churn_uplift_by_segment(state: DataFrame, events: DataFrame, products: DataF
     return g.select("category", "risk_level", "treatment_subs", "treatment_churned",
                     t_rate.alias("treatment_churn_rate"), "control_subs", "control_churned",
                     c_rate.alias("control_churn_rate"), (c_rate - t_rate).alias("uplift"))
+
+
+def payment_recovery(payments: DataFrame, days: int = 7) -> DataFrame:
+    """Per product and fail code: failed payments, and those followed by a successful
+    payment of the same user and product at or after the failure and within ``days`` days.
+
+    Reuses the coupon-redemption plan: each failure is spread over the days its
+    window touches and semi-joined on (user, product, day) with exact time
+    bounds, so a failure is never paired with a whole payment history.
+    """
+    p = payments.withColumn("status", norm_status("status"))
+    failed = dedupe(p.where(F.col("status") == "fail").select(
+        F.col("payment_id").alias("id"), "user_id", "prod_id", "fail_code",
+        F.col("paid_at").alias("created_at")), "payment_id")
+    succ = dedupe(p.where(F.col("status") == "success").select(
+        "payment_id", "user_id", "prod_id", "paid_at"), "payment_id")
+    hit = redeemed_ids(failed, succ, ["user_id", "prod_id"], days).withColumn("_r", F.lit(1))
+    g = failed.join(hit, "id", "left").groupBy("prod_id", "fail_code").agg(
+        F.count("*").alias("failed"), F.count("_r").alias("recovered"))
+    return g.withColumn("recovery_rate", F.col("recovered") / F.col("failed"))

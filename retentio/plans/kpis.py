@@ -30,6 +30,12 @@ def coupon_uplift_by_segment(spark: SparkSession, base: str,
                                      salt)
 
 
+def payment_recovery(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+    """How often a failed payment is followed by a successful one within ``days``
+    days, per product and fail code, to tune retry and reminder timing."""
+    return X.payment_recovery(Tables(spark, base).payments, days)
+
+
 def churn_rate_monthly(spark: SparkSession, base: str) -> DataFrame:
     return X.churn_rate_monthly(merge_state(Tables(spark, base).subscriptions))
 

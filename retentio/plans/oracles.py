@@ -662,3 +662,16 @@ SELECT *, CASE WHEN treatment_subs > 0 THEN treatment_churned / treatment_subs E
           CASE WHEN control_subs > 0 THEN control_churned / control_subs END
           - CASE WHEN treatment_subs > 0 THEN treatment_churned / treatment_subs END AS uplift
 FROM g"""
+
+ORACLE_SQL["payment_recovery"] = """WITH p AS (
+  SELECT DISTINCT ON (payment_id) payment_id, user_id, prod_id, paid_at, fail_code,
+         lower(trim(status)) AS status
+  FROM payments),
+f AS (SELECT * FROM p WHERE status = 'fail'),
+s AS (SELECT * FROM p WHERE status = 'success'),
+r AS (SELECT DISTINCT f.payment_id FROM f JOIN s
+        ON s.user_id = f.user_id AND s.prod_id = f.prod_id
+       AND s.paid_at >= f.paid_at AND s.paid_at <= f.paid_at + INTERVAL 7 DAY)
+SELECT f.prod_id, f.fail_code, count(*) AS failed, count(r.payment_id) AS recovered,
+       count(r.payment_id) / count(*) AS recovery_rate
+FROM f LEFT JOIN r USING (payment_id) GROUP BY ALL"""
