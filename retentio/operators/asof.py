@@ -4,14 +4,17 @@ Spark has no as-of join, and an equi-join on the key followed by a time
 filter would pair every left row with every earlier right row of its key.
 Instead:
 
-1. per (key, day) the last right row of that day is found (an aggregate);
-2. a window over those daily summaries carries the last right row of any
-   earlier day forward (one row per key and day, not per event);
-3. both sides are unioned, and a window within (key, day) gives each left
-   row the last right row so far that day, falling back to the carried one.
-
-Windows over raw rows are partitioned by (key, day), so a heavy key is split
-by day; no left row is ever paired with more than one right row.
+1. per (key, time bucket) the last right row of that bucket is found (an
+   aggregate);
+2. a window over those summaries carries the last right row of any earlier
+   bucket forward (one row per key and bucket, not per event);
+3. both sides are unioned, and a window within (key, bucket) gives each left
+   row the last right row so far in its bucket, falling back to the carried
+   one.
+
+Windows over raw rows are partitioned by (key, bucket), so a heavy key is
+split by day, or by hour where a single key-day is itself too heavy for one
+task; no left row is ever paired with more than one right row.
 """
 
 from __future__ import annotations
@@ -21,19 +24,24 @@ from pyspark.sql import functions as F
 
 
 def asof_backward(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str,
-                  right_ts: str, right_tiebreak: str, payload: list[str]) -> DataFrame:
+                  right_ts: str, right_tiebreak: str, payload: list[str],
+                  bucket: str = "day") -> DataFrame:
     """Every ``left`` row plus the ``payload`` columns of the latest ``right`` row of the
     same ``keys`` with ``right_ts <= left_ts`` (ties: larger ``right_tiebreak``).
 
-    Left rows without a match keep NULL payload.
+    Left rows without a match keep NULL payload.  ``bucket`` ("day" or
+    "hour") is the time slice that splits a key's raw rows across tasks; the
+    result does not depend on it.
     """
+    if bucket not in ("day", "hour"):
+        raise ValueError(f"bucket must be 'day' or 'hour', not {bucket!r}")
     pay = F.struct(*[F.col(c) for c in payload])
     left_struct = F.struct(*[F.col(c) for c in left.columns])
     r = right.select(*keys, F.col(right_ts).alias("_ts"), F.lit(0).alias("_side"),
                      F.col(right_tiebreak).alias("_tb"), pay.alias("_pay"))
-    r = r.withColumn("_day", F.to_date("_ts"))
+    r = r.withColumn("_day", F.date_trunc(bucket, "_ts"))
     l_side = left.select(*keys, F.col(left_ts).alias("_ts"), left_struct.alias("_left"))
-    l_side = l_side.withColumn("_day", F.to_date("_ts"))
+    l_side = l_side.withColumn("_day", F.date_trunc(bucket, "_ts"))
 
     day_last = r.groupBy(*keys, "_day").agg(F.max(F.struct("_ts", "_tb", "_pay")).alias("_last"))
     timeline = (l_side.select(*keys, "_day").distinct()

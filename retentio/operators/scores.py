@@ -132,8 +132,12 @@ def score_history_dedupe(events: DataFrame) -> DataFrame:
                     "threshold", "event_type", "scored_at", "n_runs")
 
 
-def serve_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """Answer each score request from the history as of its request time."""
+def serve_requests(requests: DataFrame, events: DataFrame, bucket: str = "day") -> DataFrame:
+    """Answer each score request from the history as of its request time.
+
+    ``bucket`` ("day" or "hour") is how finely a busy user-product's rows are
+    split across tasks; it never changes the answer.
+    """
     from retentio.operators.asof import asof_backward
 
     # Repeated request ids are exact copies (retries), so distinct keeps one each.
@@ -142,7 +146,8 @@ def serve_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
         "user_id", "prod_id", "scored_at", F.col("id").alias("event_id"), "model_version",
         "score", "explanation")
     joined = asof_backward(reqs, ev, ["user_id", "prod_id"], "requested_at", "scored_at",
-                           "event_id", ["event_id", "model_version", "score", "explanation"])
+                           "event_id", ["event_id", "model_version", "score", "explanation"],
+                           bucket)
     score = F.col("score").cast("double")
     factors = F.when(F.col("event_id").isNotNull(), top_factors("explanation"))
     return joined.select("request_id", "user_id", "prod_id", "requested_at", "event_id",

@@ -13,11 +13,13 @@ from retentio.operators import lstm, metrics, pii
 from retentio.operators.features import explode_to_dates
 from retentio.operators.messages import guardrails, retrieve
 from retentio.operators.promotions import coupon_cap
-from retentio.operators.scores import upsert_user_metrics, user_metrics
+from retentio.operators.scores import serve_requests, upsert_user_metrics, user_metrics
 from retentio.operators.spine import churn_labels, time_split
 from retentio.operators.state import merge_state, upsert_state
 from retentio.sources.csv import csv_append, read_headed_csv
 from retentio.sources.ingest import merge_partitions
+from retentio.sources.tables import Tables
+from tests.conftest import folder
 
 D = dt.date
 
@@ -333,3 +335,13 @@ def test_csv_append_aligns_hooks_and_skips_empty(spark, tmp_path):
     assert back.columns == ["user_id", "score"]
     assert sorted((r["user_id"], r["score"]) for r in back.collect()) == [
         ("u1", "0.5"), ("u2", None), ("u3", "0.9")]
+
+
+# ----------------------------------------------------------------------------- as-of serving
+
+def test_serving_is_the_same_for_day_and_hour_buckets(spark):
+    t = Tables(spark, folder("odd"))
+    by_day = serve_requests(t.score_requests, t.scored_events, "day")
+    by_hour = serve_requests(t.score_requests, t.scored_events, "hour")
+    assert by_day.count() > 0
+    assert by_day.exceptAll(by_hour).isEmpty() and by_hour.exceptAll(by_day).isEmpty()
