@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retentio.operators import lstm, metrics, pii
+from retentio.operators.experiments import payment_recovery
 from retentio.operators.features import explode_to_dates
 from retentio.operators.messages import guardrails, retrieve
 from retentio.operators.promotions import coupon_cap
@@ -345,3 +346,28 @@ def test_serving_is_the_same_for_day_and_hour_buckets(spark):
     by_hour = serve_requests(t.score_requests, t.scored_events, "hour")
     assert by_day.count() > 0
     assert by_day.exceptAll(by_hour).isEmpty() and by_hour.exceptAll(by_day).isEmpty()
+
+
+# ----------------------------------------------------------------------------- payment recovery
+
+def test_payment_recovery_window_edges(spark):
+    # Made-up payments: each failure tests one edge of the 7-day recovery window.
+    t0 = dt.datetime(2026, 8, 1, 12, 0, 0)
+    rows = [
+        (1, "u1", "p1", t0, "fail", "EXPIRED"),
+        (2, "u1", "p1", t0, " Success ", None),                          # same instant: counts
+        (3, "u2", "p1", t0, "fail", "EXPIRED"),
+        (4, "u2", "p1", t0 + dt.timedelta(days=7), "success", None),     # exactly 7 days: counts
+        (5, "u3", "p1", t0, "fail", "TIMEOUT"),
+        (6, "u3", "p1", t0 + dt.timedelta(days=7, seconds=1), "success", None),  # too late
+        (7, "u4", "p1", t0, "fail", "TIMEOUT"),
+        (7, "u4", "p1", t0, "fail", "TIMEOUT"),                          # copy of the same id
+        (8, "u4", "p2", t0 + dt.timedelta(hours=1), "success", None),    # other product
+        (9, "u5", "p1", t0, "fail", None),
+        (10, "u5", "p1", t0 - dt.timedelta(seconds=1), "success", None),  # before the failure
+    ]
+    pay = spark.createDataFrame(rows, "payment_id long, user_id string, prod_id string, "
+                                      "paid_at timestamp, status string, fail_code string")
+    got = {(r["prod_id"], r["fail_code"]): (r["failed"], r["recovered"])
+           for r in payment_recovery(pay).collect()}
+    assert got == {("p1", "EXPIRED"): (2, 2), ("p1", "TIMEOUT"): (2, 0), ("p1", None): (1, 0)}
