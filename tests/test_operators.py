@@ -14,7 +14,12 @@ from retentio.operators.experiments import payment_recovery
 from retentio.operators.features import explode_to_dates
 from retentio.operators.messages import guardrails, retrieve
 from retentio.operators.promotions import coupon_cap
-from retentio.operators.scores import serve_requests, upsert_user_metrics, user_metrics
+from retentio.operators.scores import (
+    score_drift,
+    serve_requests,
+    upsert_user_metrics,
+    user_metrics,
+)
 from retentio.operators.spine import churn_labels, time_split
 from retentio.operators.state import merge_state, upsert_state
 from retentio.sources.csv import csv_append, read_headed_csv
@@ -371,3 +376,39 @@ def test_payment_recovery_window_edges(spark):
     got = {(r["prod_id"], r["fail_code"]): (r["failed"], r["recovered"])
            for r in payment_recovery(pay).collect()}
     assert got == {("p1", "EXPIRED"): (2, 2), ("p1", "TIMEOUT"): (2, 0), ("p1", None): (1, 0)}
+
+
+# ----------------------------------------------------------------------------- score drift
+
+def test_score_drift_matches_direct_formula(spark):
+    # Made-up score history: version v scores in July (its reference month) and August.
+    rows = []
+    july = [0.0, 0.05, 0.15, 0.15, 0.55, 1.0]
+    august = [0.95, 0.95, 1.0, 0.05]
+    for i, s in enumerate(july):
+        rows.append((i, f"u{i}", "p", D(2026, 7, 6), s, "v"))
+    for i, s in enumerate(august):
+        rows.append((100 + i, f"w{i}", "p", D(2026, 8, 3), s, "v"))
+    rows.append((200, "w0", "p", D(2026, 8, 3), None, "v"))  # unscored row is ignored
+    ev = (spark.createDataFrame(rows, "id long, user_id string, prod_id string, "
+                                      "feature_date date, score double, model_version string")
+          .withColumn("score", F.col("score").cast("decimal(5,4)"))
+          .withColumn("scored_at", F.col("feature_date").cast("timestamp"))
+          .withColumn("event_type", F.lit("batch"))
+          .withColumn("threshold", F.lit(None).cast("decimal(5,4)"))
+          .withColumn("explanation", F.lit(None).cast("string")))
+    got = {r["week_start"]: r for r in score_drift(ev).collect()}
+
+    def shares(values):
+        counts = np.bincount(np.clip(np.floor(np.array(values) * 10).astype(int), 0, 9),
+                             minlength=10)
+        return (counts + 0.5) / (counts.sum() + 5.0)
+
+    e = shares(july)
+    for week, values in ((D(2026, 7, 6), july), (D(2026, 8, 3), august)):
+        a = shares(values)
+        assert got[week]["reference_month"] == D(2026, 7, 1)
+        assert got[week]["n"] == len(values)
+        assert abs(got[week]["psi"] - float(np.sum((a - e) * np.log(a / e)))) < 1e-12
+    assert got[D(2026, 7, 6)]["psi"] == 0.0 and not got[D(2026, 7, 6)]["drifted"]
+    assert got[D(2026, 8, 3)]["drifted"]
