@@ -96,6 +96,16 @@ def sum_of_squares_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset
 
 
+def fewest_sequences(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The better of two packings: lengths as they come, or longest first."""
+    order = np.argsort(-lengths, kind="stable")
+    as_given, longest_first = sum_of_squares_fit(lengths, capacity), sum_of_squares_fit(lengths[order], capacity)
+    if as_given[0].max(initial=-1) <= longest_first[0].max(initial=-1):
+        return as_given
+    back = np.argsort(order)
+    return longest_first[0][back], longest_first[1][back]
+
+
 def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_task: int = 60_000) -> DataFrame:
     """``pieces`` with the sequence_id and the gapless offset of each.
 
@@ -107,7 +117,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_task: int = 60_000)
     names = [f"{c} {t}" for c, t in pieces.dtypes]
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        sequence, offset = sum_of_squares_fit(table.column("length").to_numpy(), capacity)
+        lengths = table.column("length").to_numpy()
+        sequence, offset = fewest_sequences(lengths, capacity)
         return (table.drop_columns(["task"]).append_column("sequence_id", pa.array(sequence * tasks + key[0].as_py()))
                 .append_column("offset", pa.array(offset)))
 

@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentio.llm.common import span_hashes, text_key
+from retentio.llm.common import span_hashes, stored, text_key
 
-FEATURE_BITS = 18
 #: A word counts by itself and by its first bytes, so that inflected forms share what they teach.
 STEMS = (4, 5, 6)
 
@@ -34,7 +33,7 @@ _ENDS = _table(b".!?\n")
 
 
 def sentence_features(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Feature numbers, their sentences' numbers (ascending) and the byte after each sentence."""
+    """Hashes of words and stems, their sentences' numbers (ascending) and the byte after each sentence."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = _IN_WORD[data]
@@ -44,16 +43,25 @@ def sentence_features(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndar
     sentence = np.searchsorted(stops, starts, "right")
     spans = [span_hashes(data, starts, np.minimum(starts + n, ends)) + np.uint64(n) for n in STEMS]
     words = np.stack([span_hashes(data, starts, ends), *spans], 1).ravel()
-    return (words >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), np.repeat(sentence, 1 + len(STEMS)), stops
+    return words, np.repeat(sentence, 1 + len(STEMS)), stops
 
 
 @dataclass
 class SentenceModel:
-    """Weights of hashed word features and the log-odds of an empty sentence."""
+    """Weights of known words and stems (sorted hashes) and the log-odds of a sentence without any."""
 
+    known: np.ndarray
     weights: np.ndarray
     bias: float
 
+    def look_up(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Known features, their sentences' numbers among those with words, these sentences, all stops."""
+        features, sentence, stops = sentence_features(text)
+        used, place = np.unique(sentence, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.known, features), max(len(self.known) - 1, 0))
+        hit = self.known[at] == features if len(self.known) else np.zeros(len(features), bool)
+        return at[hit], place[hit], used if len(used) else np.zeros(1, np.int64), stops
+
     def log_odds(self, features: np.ndarray, sentence: np.ndarray, count: int) -> np.ndarray:
         return self.bias + np.bincount(sentence, self.weights[features], count)
 
@@ -63,58 +71,75 @@ def noisy_or(log_odds: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(np.logaddexp(0, log_odds), starts)
 
 
-def fit(features: list[np.ndarray], sentences: list[np.ndarray], labels: np.ndarray, rounds: int = 150,
-        rate: float = 0.1, decay: float = 1e-5) -> SentenceModel:
+def fit(known: np.ndarray, features: list[np.ndarray], sentences: list[np.ndarray], counts: np.ndarray,
+        labels: np.ndarray, rounds: int = 200, rate: float = 0.1, decay: float = 1e-4) -> SentenceModel:
     """Fit sentence weights to document labels by full-batch Adam on the noisy-or likelihood."""
-    sentences = [np.unique(s, return_inverse=True)[1] for s in sentences]
-    counts = np.array([s[-1] + 1 if len(s) else 1 for s in sentences])
     starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
-    ids = np.concatenate(features)
+    ids = np.concatenate(features).astype(np.int64)
     of = np.concatenate([s + a for s, a in zip(sentences, starts)]).astype(np.int64)
-    doc = np.repeat(np.arange(len(labels)), counts)
-    size, total = 1 << FEATURE_BITS, int(counts.sum())
+    doc, size, total = np.repeat(np.arange(len(labels)), counts), len(known), int(counts.sum())
     share = min(max(labels.mean(), 1e-3), 1 - 1e-3)
-    model = SentenceModel(np.zeros(size), float(np.log(share / counts.mean())))
-    theta, first, second = np.append(model.weights, model.bias), np.zeros(size + 1), np.zeros(size + 1)
-    balance = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
+    theta = np.append(np.zeros(size), np.log(share / counts.mean()))
+    first, second = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, rounds + 1):
         z = theta[-1] + np.bincount(of, theta[ids], total)
         nothing = noisy_or(z, starts)
-        toxic = np.where(labels == 1, 1 / np.expm1(np.clip(nothing, 1e-9, 500)), -1.0) * balance
-        slope = toxic[doc] / (1 + np.exp(-z))
+        toxic = np.where(labels == 1, 1 / np.expm1(np.clip(nothing, 1e-9, 500)), -1.0) / len(labels)
+        slope = toxic[doc] / (1 + np.exp(-np.clip(z, -500, 500)))
         gradient = np.append(np.bincount(ids, slope[of], size), slope.sum()) - decay * np.append(theta[:-1], 0)
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
         theta = theta + rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return SentenceModel(theta[:-1], float(theta[-1]))
+    return SentenceModel(known, theta[:-1], float(theta[-1]))
+
+
+def telling_features(rows: DataFrame, least_rows: int = 4, least_z: float = 5.0, most: int = 50_000) -> np.ndarray:
+    """Sorted hashes of words and stems clearly more common in toxic documents (columns text, label)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
+                found = np.unique(sentence_features(text.as_py())[0])
+                yield pa.RecordBatch.from_pydict({"feature": found.view(np.int64),
+                                                  "label": np.full(len(found), label, np.int32)})
+
+    share = rows.agg(F.avg("label")).first()[0]
+    if not share or share == 1:
+        return np.zeros(0, np.uint64)
+    z = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
+    told = (rows.mapInArrow(run, "feature long, label int").groupBy("feature")
+            .agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).where(F.col("n") >= least_rows)
+            .withColumn("z", z).where(F.col("z") >= least_z).orderBy(F.desc("z"), "feature").limit(most))
+    return np.sort(told.select("feature").toArrow().column(0).to_numpy().view(np.uint64))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", most_rows: int = 6000) -> SentenceModel:
+          label_col: str = "toxic", most_rows: int = 8000) -> SentenceModel:
     """Fit the model on at most ``most_rows`` labelled documents, chosen by a hash of their ids.
 
-    Rows without a label or an id teach nothing.  Without any labelled document
-    every text scores alike, near 0.
+    Rows without a label or an id teach nothing.  Without labelled documents of
+    both kinds every text scores alike, near 0.
     """
     chosen = (labels.select(F.col(id_col).alias("label_id"), F.col(label_col).cast("int").alias("label"))
               .where("label_id is not null and label in (0, 1)").distinct()
               .orderBy(F.xxhash64("label_id"), "label_id", "label").limit(most_rows))
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(
-        chosen, F.col("id") == F.col("label_id")).select("text", "label")
+    rows = stored(docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(
+        chosen, F.col("id") == F.col("label_id")).select("text", "label"), "toxicity-examples")
+    known = telling_features(rows)
+    if not len(known):
+        return SentenceModel(known, np.zeros(0), -10.0)
+    blank = SentenceModel(known, np.zeros(len(known)), 0.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sentence_features(t)[:2] for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.array([f.tobytes() for f, _ in found], pa.binary()),
-                 pa.array([s.astype(np.int32).tobytes() for _, s in found], pa.binary())],
-                ["label", "features", "sentences"])
+            found = [blank.look_up(t)[:3] for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "label": batch.column("label"), "features": pa.array([f.tolist() for f, _, _ in found], pa.list_(pa.int64())),
+                "sentences": pa.array([s.tolist() for _, s, _ in found], pa.list_(pa.int64())),
+                "n": pa.array([len(u) for _, _, u in found], pa.int64())})
 
-    table = rows.mapInArrow(run, "label int, features binary, sentences binary").toArrow()
-    if not len(table):
-        return SentenceModel(np.zeros(1 << FEATURE_BITS), -10.0)
-    numbers = [[np.frombuffer(x, np.int32) for x in table.column(c).to_pylist()] for c in ("features", "sentences")]
-    return fit(*numbers, table.column("label").to_numpy())
+    table = rows.mapInArrow(run, "label int, features array<long>, sentences array<long>, n long").toArrow()
+    features, sentences = ([np.array(x, np.int64) for x in table.column(c).to_pylist()] for c in ("features", "sentences"))
+    return fit(known, features, sentences, table.column("n").to_numpy(), table.column("label").to_numpy())
 
 
 def score(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_col: str = "text",
@@ -132,13 +157,12 @@ def score(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_co
         for batch in batches:
             scores, located = [], []
             for text in batch.column("text").to_pylist():
-                features, sentence, stops = sentence_features(text)
-                z = model.log_odds(features, sentence, len(stops))
-                used = np.unique(sentence) if len(sentence) else np.array([0])
-                scores.append(float(-np.expm1(-noisy_or(z[used], np.array([0]))[0])))
-                bad = used[z[used] >= np.log(report_from / (1 - report_from))]
+                features, sentence, used, stops = model.look_up(text)
+                z = model.log_odds(features, sentence, len(used))
+                scores.append(float(-np.expm1(-noisy_or(z, np.array([0]))[0])))
+                bad = np.flatnonzero(z >= np.log(report_from / (1 - report_from)))
                 data = (text or "").encode("utf-8", "surrogatepass") if len(bad) else b""
-                located.append([{"text": data[stops[i - 1] if i else 0:stops[i]].decode("utf-8", "replace").strip(),
+                located.append([{"text": data[stops[used[i] - 1] if used[i] else 0:stops[used[i]]].decode("utf-8", "replace").strip(),
                                  "score": float(1 / (1 + np.exp(-z[i])))} for i in bad])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("key"), pa.array(scores, pa.float64()), pa.array(located, spans)],
