@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import exact_dedup, mixing, near_dedup, packing, toxicity
+from retentio.llm import (exact_dedup, license_scan, mixing, near_dedup, neighbours, packing, repeats, toxicity,
+                          url_rules, warc)
+from retentio.llm.url_rules import Rule
+from retentio.session import fresh_work_path
 
 TOXIC_FROM = 0.7
 #: The share of a labelled table that teaches; the rest measures (crc32 of the id, modulo 3, is 1).
@@ -71,3 +74,48 @@ def packed_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Pack the tokens of all documents into sequences of 2048."""
     return packing.pack_documents(read(spark, base, "documents"), ranks_file()).withColumnRenamed(
         "id", "doc_id").drop("task")
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages to web archives and read them back, copies as revisits."""
+    path = fresh_work_path(spark, "archive")
+    warc.write_archive(read(spark, base, "pages"), path)
+    page = F.expr("try_cast(substring_index(record_id, ':', -1) as bigint)")
+    return warc.read_archive(spark, path).where("problem is null").select(
+        page.alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest",
+        F.col("type").alias("record_type"),
+        F.expr("try_cast(substring_index(refers_to, ':', -1) as bigint)").alias("refers_to"), "uri")
+
+
+def without_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Cut every passage of 200 bytes or more that also starts elsewhere out of all documents."""
+    found = repeats.remove_repeats(read(spark, base, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed",
+                        F.size("removed").cast("long").alias("n_spans"), "kept_sha256", "removed")
+
+
+#: Sections of sites to keep or leave out, then patterns for the pages no section rule covers.
+SITE_RULES = [
+    Rule("org/", "allow", 1), Rule("example.org/es/", "block", 1), Rule("example.org/en/1", "block", 1),
+    Rule("com/fr/", "allow", 1), Rule("com/de/", "block", 1),
+    *(Rule(f"{word}-*/", "block") for word in ("adult", "casino", "porn", "xxx")),
+]
+
+
+def judged_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    found = url_rules.judge(read(spark, base, "pages"), SITE_RULES)
+    return found.select(F.col("id").alias("page_id"), "host", "path",
+                        F.when(F.col("rank") == 1, F.col("pattern")).alias("rule"), "verdict", "pattern")
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Every license notice in all documents, with its place."""
+    return license_scan.scan(read(spark, base, "documents"), license_scan.notices(spark)).withColumnRenamed(
+        "id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    found = neighbours.search(read(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.withColumnRenamed("id", "vec_id")
