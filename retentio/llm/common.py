@@ -13,6 +13,7 @@ _RNG = np.random.default_rng(20240229)
 _BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = int(_RNG.integers(1, 2**62)) * 2 + 1
 _PIECE = 1 << 16
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _powers(base: int) -> np.ndarray:
@@ -27,11 +28,17 @@ _UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 2**64))
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
-    Later steps then survive lost executors without repeating earlier ones.
+    Later steps then survive lost executors without repeating earlier ones, so the
+    shuffle files behind the table are freed as soon as it is written.
     """
-    path = fresh_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, fresh_work_path(df.sparkSession, name)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_key(text: Column) -> Column:

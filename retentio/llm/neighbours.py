@@ -121,14 +121,16 @@ def search(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector_c
     """The ``count`` nearest other vectors of every row for which ``queries`` (a condition) holds.
 
     Returns query_id, rank from 1, id and score (the Euclidean distance in double
-    precision).  Ties go to smaller ids.  Rows without an id or a usable vector
-    take no part; rows with the query's own id are no candidates; repeated rows
+    precision).  Ties go to smaller ids.  Rows without an id, without a usable
+    vector or with one of unusual length take no part; rows with the query's own id are no candidates; repeated rows
     count once.  A small table is searched whole.  Parts and their queries are cut
     into blocks of about ``block_rows`` rows, and every query meets every block.
     """
     kind = vectors.schema[id_col].dataType.simpleString()
     rows = (vectors.select(vectors[id_col].alias("id"), vectors[vector_col].alias("vector"), queries.alias("asks"))
             .where(F.col("id").isNotNull() & usable(F.col("vector"))))
+    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    rows = rows.where(F.size("vector") == (length["n"] if length else 0))
     router = train_router(rows, levels, most_rows)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +142,9 @@ def search(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector_c
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(parts))],
                                                  [*batch.schema.names, "parts"])
 
-    filed = stored(rows.mapInArrow(route, f"id {kind}, vector array<float>, asks boolean, parts array<long>"), "filed")
+    numbers = vectors.schema[vector_col].dataType.simpleString()
+    filed = stored(rows.mapInArrow(
+        route, f"id {kind}, vector {numbers}, asks boolean, parts array<long>"), "filed")
     base = filed.select(F.col("parts")[0].alias("part"), "id", "vector")
     asked = filed.where("asks").select(F.explode("parts").alias("part"), F.col("id").alias("query_id"),
                                        F.col("vector").alias("wanted")).distinct()

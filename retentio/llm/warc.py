@@ -87,8 +87,12 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int]:
     head = data.find(END, start)
     if not data.startswith(VERSION, start) or head < 0:
         raise ValueError("no record header")
-    lines = data[start:head].decode("utf-8", "replace").split("\r\n")[1:]
-    fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
+    version, *lines = data[start:head].decode("utf-8", "replace").split("\r\n")
+    names = [x.partition(":")[0].strip().lower() for x in lines]
+    once = [n for n in names if n != "warc-concurrent-to"]
+    if len(version) != 8 or any(":" not in x for x in lines) or len(set(once)) < len(once):
+        raise ValueError("two headers run into each other")
+    fields = {n: x.partition(":")[2].strip() for n, x in zip(names, lines)}
     if not fields.get("content-length", "").isdigit():
         raise ValueError("no content length")
     stop = head + 4 + int(fields["content-length"])
