@@ -137,7 +137,7 @@ def binned_roc_auc(df: DataFrame, group: Sequence[str], width: float = 0.001,
     """
     group = list(group)
     nbins = int(round(1 / width))
-    b = F.least(F.floor(F.col(score).cast("double") / width), F.lit(nbins - 1)).cast("int")
+    b = F.least(F.floor(F.col(score) * nbins), F.lit(nbins - 1)).cast("int")
     hist = df.groupBy(*group, b.alias("_b")).agg(
         F.sum(F.col(label)).alias("_p"), (F.count("*") - F.sum(F.col(label))).alias("_n"))
     gw = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))

@@ -65,7 +65,8 @@ def build_sequences(labels: DataFrame, state: DataFrame, payments: DataFrame, lo
     ``dates`` are the label feature dates.  Days before the subscription
     started count as idle.
     """
-    activity = daily_activity(state, payments, logs)
+    first = min(dates) - dt.timedelta(days=steps - 1)
+    activity = daily_activity(state, payments, logs, first, max(dates))
     starts = state.select("sbsc_id", "start_dt")
     act = activity.join(starts, "sbsc_id").where(F.col("day") >= F.col("start_dt"))
     ex = explode_to_dates(act, "day", dates, steps)

@@ -330,7 +330,7 @@ FROM curve JOIN pk ON curve.model_version = pk.model_version
      AND curve.category IS NOT DISTINCT FROM pk.category AND curve.month = pk.month"""
 
 ORACLE_SQL["roc_auc_binned"] = f"""WITH {BACKTEST},
-h AS (SELECT model_version, least(floor(CAST(score AS DOUBLE) / 0.001), 999) AS b,
+h AS (SELECT model_version, least(floor(score * 1000), 999) AS b,
              sum(label) AS p, count(*) - sum(label) AS n FROM bt GROUP BY ALL),
 r AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY model_version ORDER BY b
              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb FROM h)

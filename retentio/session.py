@@ -36,6 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rsplit("/", 1)[0] if _is_spark_uuid_leaf(root) else root
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="retentio-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return configured
