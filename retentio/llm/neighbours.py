@@ -117,7 +117,7 @@ def nearest(query: np.ndarray, query_id, base: np.ndarray, squares: np.ndarray,
 
 
 def search(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector_col: str = "embedding", count: int = 10,
-           levels: int = 4, probes: int = 8, most_rows: int = 6000, block_rows: int = 50_000) -> DataFrame:
+           levels: int = 4, probes: int = 15, most_rows: int = 6000, block_rows: int = 50_000) -> DataFrame:
     """The ``count`` nearest other vectors of every row for which ``queries`` (a condition) holds.
 
     Returns query_id, rank from 1, id and score (the Euclidean distance in double
