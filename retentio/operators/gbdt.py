@@ -7,8 +7,6 @@ any amount; every other feature is never NULL.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -31,8 +29,13 @@ def model_inputs(df: DataFrame, features: list[str] = STATIC_FEATURES) -> DataFr
 
 
 def fit(train: DataFrame, params: dict | None = None,
-        features: list[str] = STATIC_FEATURES) -> PipelineModel:
-    """Fit the trees on ``train`` (feature columns plus ``label``)."""
+        features: list[str] = STATIC_FEATURES, partitions: int | None = None) -> PipelineModel:
+    """Fit the trees on ``train`` (feature columns plus ``label``).
+
+    Every boosting round runs several jobs over all training partitions, so their
+    number should match the cores at work: ``partitions``, by default the
+    session's default parallelism.
+    """
     p = dict(DEFAULT_PARAMS)
     for k, v in (params or {}).items():
         if k not in _KNOWN:
@@ -45,7 +48,7 @@ def fit(train: DataFrame, params: dict | None = None,
                         seed=int(p["seed"]), checkpointInterval=10)
     data = model_inputs(train, features).withColumn("_label", F.col("label").cast("double"))
     data = assembler.transform(data).select("_features", "_label")
-    data = _sized(data).persist()
+    data = data.repartition(partitions or train.sparkSession.sparkContext.defaultParallelism).persist()
     try:
         trees = gbt.fit(data)
     finally:
@@ -53,22 +56,6 @@ def fit(train: DataFrame, params: dict | None = None,
     return PipelineModel(stages=[assembler, trees])
 
 
-ROWS_PER_PARTITION = 100_000
-
-
-def _sized(data: DataFrame) -> DataFrame:
-    """Repartition training rows to about ROWS_PER_PARTITION rows per partition.
-
-    Boosting runs several jobs per tree; on small inputs the per-task cost of
-    many near-empty partitions dominates, on large ones each partition stays
-    small enough for one task.
-    """
-    n = data.count()
-    target = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    current = data.rdd.getNumPartitions()
-    return data.coalesce(target) if target < current else data.repartition(target)
-
-
 def score(model: PipelineModel, df: DataFrame, out_col: str = "p_gbdt",
           features: list[str] = STATIC_FEATURES) -> DataFrame:
     """Add the positive-class probability; input columns are kept, helpers dropped."""

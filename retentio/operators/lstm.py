@@ -6,8 +6,8 @@ Forward pass, per sequence (h = c = 0 at the start, oldest step first)::
     g = tanh(Wc x + Uc h + bc)   c = f*c + i*g   h = o*tanh(c)
     p = s(Wy h + by)
 
-Scoring runs as ``mapInPandas``: each Arrow batch is grouped by sequence
-length and pushed through the recurrence as one matrix product per step.
+Scoring is an Arrow function of the sequence column: each batch is grouped by
+sequence length and pushed through the recurrence as one matrix product per step.
 
 Training is full-batch gradient descent.  Each epoch is one Spark job: every
 partition returns its row count, loss sum and gradient sum (exact
@@ -22,10 +22,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 CLIP = 1e-7
 GATES = ("f", "i", "o", "c")
@@ -161,66 +161,65 @@ def loss_and_grad_sums(w: dict[str, np.ndarray], X: np.ndarray, y: np.ndarray):
     return loss, g
 
 
-def _by_length(seqs: pd.Series, inputs: int):
+def _by_length(seqs: pa.Array, inputs: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Group the rows of a batch by sequence length: {T: (row positions, X)}."""
-    lengths = seqs.map(len).to_numpy()
+    lengths = np.array([0 if n is None else n for n in pc.list_value_length(seqs).to_pylist()],
+                       dtype=np.int64)
+    values = seqs.flatten().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    starts = (np.cumsum(lengths) - lengths) * inputs
     out = {}
     for T in np.unique(lengths):
         idx = np.nonzero(lengths == T)[0]
-        if T == 0:
-            X = np.zeros((len(idx), 0, inputs))
-        else:
-            X = np.array([np.stack(seqs.iloc[k]) for k in idx], dtype=np.float64).reshape(
-                len(idx), int(T), inputs)
-        out[int(T)] = (idx, X)
+        places = starts[idx, None] + np.arange(T * inputs)
+        out[int(T)] = (idx, values[places].reshape(len(idx), int(T), inputs))
     return out
 
 
 def score(df: DataFrame, w: dict[str, np.ndarray], seq_col: str = "seq",
           out_col: str = "p_lstm") -> DataFrame:
-    """Add the LSTM probability of each row's sequence (no clipping)."""
-    spark = df.sparkSession
-    bw = spark.sparkContext.broadcast({k: np.asarray(v) for k, v in w.items()})
-    hidden, inputs = dims(w)
-    schema = StructType(list(df.schema.fields) + [StructField(out_col, DoubleType())])
+    """Add the LSTM probability of each row's sequence (no clipping).
+
+    Only the sequences are handed to Python; the other columns stay in Spark.
+    """
+    weights = {k: np.asarray(v) for k, v in w.items()}
+    _, inputs = dims(weights)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights = bw.value
-        for pdf in batches:
-            p = np.empty(len(pdf))
-            for _, (idx, X) in _by_length(pdf[seq_col], inputs).items():
-                p[idx] = forward(weights, X)
-            yield pdf.assign(**{out_col: p})
+    @F.arrow_udf("double")
+    def probability(seqs: pa.Array) -> pa.Array:
+        p = np.empty(len(seqs))
+        for idx, X in _by_length(seqs, inputs).values():
+            p[idx] = forward(weights, X)
+        return pa.array(p, pa.float64())
 
-    return df.mapInPandas(run, schema)
+    return df.withColumn(out_col, probability(F.col(seq_col).cast("array<array<double>>")))
 
 
 def gradient(df: DataFrame, w: dict[str, np.ndarray], seq_col: str = "seq",
              label_col: str = "label") -> tuple[int, float, dict[str, np.ndarray]]:
     """Row count, mean clipped log loss and its exact gradient over all rows of ``df``."""
-    spark = df.sparkSession
-    bw = spark.sparkContext.broadcast({k: np.asarray(v) for k, v in w.items()})
-    hidden, inputs = dims(w)
+    weights = {k: np.asarray(v) for k, v in w.items()}
+    hidden, inputs = dims(weights)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights = bw.value
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, loss, total = 0, 0.0, np.zeros(flatten(weights).shape[0])
-        for pdf in batches:
-            y_all = pdf[label_col].to_numpy(dtype=np.float64)
-            for _, (idx, X) in _by_length(pdf[seq_col], inputs).items():
+        for batch in batches:
+            y_all = batch.column("label").to_numpy(zero_copy_only=False)
+            for idx, X in _by_length(batch.column("seq"), inputs).values():
                 l_, g_ = loss_and_grad_sums(weights, X, y_all[idx])
                 loss += l_
                 total += flatten(g_)
                 n += len(idx)
-        yield pd.DataFrame({"n": [n], "loss": [loss], "grad": [total]})
+        yield pa.RecordBatch.from_pydict({"n": [n], "loss": [loss],
+                                          "grad": pa.array([total], pa.list_(pa.float64()))})
 
-    parts = df.select(seq_col, label_col).mapInPandas(
+    parts = df.select(F.col(seq_col).cast("array<array<double>>").alias("seq"),
+                      F.col(label_col).cast("double").alias("label")).mapInArrow(
         run, "n long, loss double, grad array<double>")
     summed = (parts.select("n", "loss", F.posexplode("grad").alias("pos", "g"))
               .groupBy("pos").agg(F.sum("g").alias("g"), F.sum("n").alias("n"),
                                   F.sum("loss").alias("loss")))
     rows = summed.collect()
-    if not rows:
+    if not rows or not rows[0]["n"]:
         raise ValueError("no rows to train on")
     vec = np.zeros(len(rows))
     for r in rows:

@@ -27,18 +27,23 @@ def _enc(c: Column, key: Column) -> Column:
     return F.when(c.isNotNull(), F.aes_encrypt(c, key, F.lit("GCM"), F.lit("DEFAULT")))
 
 
+def _secret(df: DataFrame, key: bytes) -> Column:
+    """The key as a value that Spark looks up at run time, so that no plan or event log shows it."""
+    return df.sparkSession.createDataFrame([(bytearray(key),)], "secret binary").scalar()
+
+
 def protect(subscribers: DataFrame, key: bytes) -> DataFrame:
     """Replace each personal-data column with its ciphertext (NULL stays NULL)."""
     if len(key) != 32:
         raise ValueError("key must be 256 bits (32 bytes)")
-    k = F.lit(bytearray(key))
+    k = _secret(subscribers, key)
     n = normalised_pii(subscribers)
     return n.select("user_id", *[_enc(F.col(c), k).alias(f"{c}_enc") for c in PII_COLUMNS],
                     "country", "signup_at", "marketing_opt_in")
 
 
 def decrypt(protected: DataFrame, key: bytes) -> DataFrame:
-    k = F.lit(bytearray(key))
+    k = _secret(protected, key)
     return protected.select(
         "user_id", *[F.aes_decrypt(F.col(f"{c}_enc"), k, F.lit("GCM"), F.lit("DEFAULT"))
                      .cast("string").alias(c) for c in PII_COLUMNS])

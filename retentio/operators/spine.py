@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retentio.operators.state import merge_state
-
 DATA_END = dt.date(2026, 12, 31)
 DEFAULT_HORIZON = 7
 DEFAULT_VAL_FROM = dt.date(2026, 10, 28)
@@ -64,11 +62,6 @@ def churn_labels(state: DataFrame, dates: Sequence[dt.date] = DEFAULT_FEATURE_DA
     return spine.select("sbsc_id", "feature_date", "user_id", "prod_id", label.alias("label"))
 
 
-def labels_from_changes(changes: DataFrame, dates: Sequence[dt.date] = DEFAULT_FEATURE_DATES,
-                        horizon: int = DEFAULT_HORIZON, data_end: dt.date = DATA_END) -> DataFrame:
-    return churn_labels(merge_state(changes), dates, horizon, data_end)
-
-
 def split_column(feature_date: Column, horizon: int = DEFAULT_HORIZON,
                  val_from: dt.date = DEFAULT_VAL_FROM,
                  test_from: dt.date = DEFAULT_TEST_FROM) -> Column:

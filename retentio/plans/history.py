@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from retentio.operators import metrics as M
 from retentio.operators import scores as S
 from retentio.operators.state import merge_state
+from retentio.session import fresh_work_path
+from retentio.sources.snapshots import read_latest, write_version
 from retentio.sources.tables import Tables
 
 
@@ -24,8 +26,15 @@ def risk_level_distribution(spark: SparkSession, base: str) -> DataFrame:
     return S.risk_level_distribution(Tables(spark, base).scored_events)
 
 
-def latest_user_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return S.user_metrics(Tables(spark, base).scored_events).select(
+def latest_user_metrics(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Fold the score history into the serving table at ``root`` as a new version.
+
+    The version being read is never overwritten.  Without ``root``, a new table is begun.
+    """
+    root = root or fresh_work_path(spark, "serving")
+    events, current = Tables(spark, base).scored_events, read_latest(spark, root)
+    rows = S.user_metrics(events) if current is None else S.upsert_user_metrics(current, events)
+    return spark.read.parquet(write_version(spark, rows, root)).select(
         "user_id", "prod_id", "score", "risk_level", "model_version", "scored_at")
 
 

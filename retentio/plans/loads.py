@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from retentio.plans.prepare import feature_table
 from retentio.session import fresh_work_path
 from retentio.sources import csv as C
 from retentio.sources import ingest as I
-from retentio.sources.snapshots import append_new, read_latest, write_version
+from retentio.sources.snapshots import append_new, stored, stored_rows, write_version
 from retentio.sources.tables import Tables
 
 
@@ -43,14 +42,24 @@ def metric_upload_rejects(spark: SparkSession, base: str) -> DataFrame:
     return C.metric_rejects(Tables(spark, base).metric_uploads)
 
 
-def metrics_csv_load(spark: SparkSession, base: str, table_root: str | None = None,
-                     quarantine_path: str | None = None) -> DataFrame:
-    """Validate metric lines, quarantine the bad ones, and publish the current-score
-    table as one new committed version; return the version just written."""
-    lines = Tables(spark, base).metric_uploads
+METRIC_FIELDS = ["src_file", "line_no", "user_id", "prod_id", "score", "risk_level", "model_version",
+                 "scored_at"]
+
+
+def metrics_csv_load(spark: SparkSession, files: str | Sequence[str], table_root: str | None = None,
+                     quarantine_root: str | None = None) -> DataFrame:
+    """Load headed CSV files of daily metrics (columns ``METRIC_FIELDS``).
+
+    Bad lines go, whole and with a reason, to a new version of the quarantine
+    table, so a reload doubles nothing.  The current-score table is published as
+    one new committed version, which is returned.
+    """
+    lines = C.read_headed_csv(spark, files, METRIC_FIELDS).withColumn(
+        "line_no", F.col("line_no").try_cast("bigint"))
     table_root = table_root or fresh_work_path(spark, "user_metrics")
-    quarantine_path = quarantine_path or fresh_work_path(spark, "metric_rejects")
-    C.metric_rejects(lines).write.mode("append").parquet(quarantine_path)
+    quarantine_root = quarantine_root or fresh_work_path(spark, "metric_rejects")
+    bad = lines.withColumn("reason", C.reject_reason(lines)).where("reason is not null")
+    write_version(spark, bad, quarantine_root)
     return spark.read.parquet(write_version(spark, C.valid_metrics(lines), table_root))
 
 
@@ -110,20 +119,18 @@ def baseline_scored_events(spark: SparkSession, base: str, feature_date: dt.date
         history_path = fresh_work_path(spark, "score_history")
         t.scored_events.withColumn("sbsc_id", F.lit(None).cast("bigint")) \
             .select(*HISTORY_COLUMNS).write.parquet(history_path)
-    rows = baseline_scores(spark, base, feature_date, run_at)
-    for _ in range(2):
-        append_new(spark, rows, history_path, "id")
-    return spark.read.parquet(history_path).join(rows.select("id"), "id", "left_semi") \
-        .select(*HISTORY_COLUMNS)
+    rows = stored(baseline_scores(spark, base, feature_date, run_at), "baseline_scores")
+    key = ["sbsc_id", "feature_date", "model_version"]
+    append_new(spark, rows, history_path, key)
+    return stored_rows(spark.read.parquet(history_path), rows, key).select(*HISTORY_COLUMNS)
 
 
-def subscriber_pii_protect(spark: SparkSession, base: str, key: bytes | None = None,
+def subscriber_pii_protect(spark: SparkSession, base: str, key: bytes,
                            path: str | None = None) -> DataFrame:
     """Encrypt personal data, verify the round trip, write and return the protected table.
 
-    Without a supplied key a random 256-bit key is drawn for this run.
+    ``key`` holds 256 bits.  Keep it: without it the table cannot be read again.
     """
-    key = key or os.urandom(32)
     subs = Tables(spark, base).subscribers
     protected = pii.protect(subs, key)
     path = path or fresh_work_path(spark, "subscribers_protected")
@@ -133,8 +140,3 @@ def subscriber_pii_protect(spark: SparkSession, base: str, key: bytes | None = N
     if bad:
         raise RuntimeError(f"{bad} rows failed the decryption round trip")
     return stored
-
-
-def current_user_metrics_snapshot(spark: SparkSession, table_root: str) -> DataFrame | None:
-    return read_latest(spark, table_root)
-

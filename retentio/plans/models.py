@@ -16,33 +16,35 @@ from retentio.operators import ensemble as E
 from retentio.operators import gbdt, lstm
 from retentio.operators.features import STATIC_FEATURES
 from retentio.operators.features import feature_table as build_feature_table
-from retentio.operators.metrics import compute_metrics
+from retentio.operators.metrics import kpi_gate
 from retentio.operators.sequences import build_sequences as build_seq
 from retentio.operators.spine import (
     DEFAULT_FEATURE_DATES,
+    DEFAULT_HORIZON,
     churn_labels,
     label_dates,
     split_column,
 )
 from retentio.operators.state import merge_state
 from retentio.session import work_path
-from retentio.sources.snapshots import path_exists
+from retentio.sources.snapshots import append_new, path_exists, read_latest, stored, write_version
 from retentio.sources.tables import Tables
 
 DEFAULT_VERSION = "ensemble-v1"
 
 
 def examples(spark: SparkSession, base: str,
-             dates: Sequence[dt.date] = DEFAULT_FEATURE_DATES) -> DataFrame:
-    """Labelled examples with static features, the 14-day sequence and the split."""
+             dates: Sequence[dt.date] = DEFAULT_FEATURE_DATES, sequences: bool = True) -> DataFrame:
+    """Labelled examples with static features, the split and, unless not asked for, the sequence."""
     t = Tables(spark, base)
     state = merge_state(t.subscriptions)
     lab = churn_labels(state, dates)
     ld = label_dates(dates)
     feats = build_feature_table(lab, t.payments, t.plan_changes, t.web_logs, ld)
-    seqs = build_seq(lab, state, t.payments, t.web_logs, ld).select("sbsc_id", "feature_date", "seq")
-    return (feats.join(seqs, ["sbsc_id", "feature_date"])
-            .withColumn("split", split_column(F.col("feature_date"))))
+    if sequences:
+        seqs = build_seq(lab, state, t.payments, t.web_logs, ld).select("sbsc_id", "feature_date", "seq")
+        feats = feats.join(seqs, ["sbsc_id", "feature_date"])
+    return feats.withColumn("split", split_column(F.col("feature_date")))
 
 
 def split_rows(ex: DataFrame, split: str) -> DataFrame:
@@ -68,7 +70,7 @@ def trained_ensemble(spark: SparkSession, base: str, version: str = DEFAULT_VERS
     if path_exists(spark, f"{root}/{version}/meta"):
         return E.Ensemble.load(spark, root, version)
     ex = ex if ex is not None else examples(spark, base)
-    model = E.fit_ensemble(split_rows(ex, "train"))
+    model = E.fit_ensemble(stored(split_rows(ex, "train"), "train"))
     model.save(spark, root, version)
     return model
 
@@ -78,7 +80,7 @@ def trained_ensemble(spark: SparkSession, base: str, version: str = DEFAULT_VERS
 def gbdt_train(spark: SparkSession, base: str, max_depth: int = 5,
                version: str = "gbdt-v1") -> DataFrame:
     """Fit trees on the train split, store them, and score the test split."""
-    ex = examples(spark, base).persist()
+    ex = stored(examples(spark, base, sequences=False), "examples")
     model = gbdt.fit(split_rows(ex, "train"), {"max_depth": max_depth})
     path = f"{model_root(spark, base)}/{version}/gbdt"
     model.write().overwrite().save(path)
@@ -88,9 +90,11 @@ def gbdt_train(spark: SparkSession, base: str, max_depth: int = 5,
         "sbsc_id", "feature_date", "label", "p_gbdt")
 
 
-def gbdt_score(spark: SparkSession, base: str, version: str = DEFAULT_VERSION) -> DataFrame:
-    ex = examples(spark, base)
-    model = trained_ensemble(spark, base, version, ex)
+def gbdt_score(spark: SparkSession, base: str, version: str = DEFAULT_VERSION,
+               dates: Sequence[dt.date] = DEFAULT_FEATURE_DATES) -> DataFrame:
+    """Tree probabilities of every labelled example of ``dates``."""
+    model = trained_ensemble(spark, base, version)
+    ex = examples(spark, base, dates, sequences=False)
     return gbdt.score(model.trees, ex).select("sbsc_id", "feature_date", "p_gbdt")
 
 
@@ -139,7 +143,7 @@ def lstm_train(spark: SparkSession, base: str, weights: dict[str, np.ndarray] |
 
 def ensemble_train(spark: SparkSession, base: str, version: str = "ensemble-train") -> DataFrame:
     """Fit trees and LSTM on the train split, store them as one version, score the test split."""
-    ex = examples(spark, base).persist()
+    ex = stored(examples(spark, base), "examples")
     model = E.fit_ensemble(split_rows(ex, "train"))
     model.save(spark, model_root(spark, base), version)
     return model.score(split_rows(ex, "test")).select(
@@ -162,10 +166,11 @@ def ensemble_evaluate(spark: SparkSession, base: str, version: str = DEFAULT_VER
 def model_store_roundtrip(spark: SparkSession, base: str,
                           version: str = "ensemble-roundtrip") -> DataFrame:
     """Train, store, reload in a fresh session, and score the test split with both."""
-    ex = examples(spark, base).persist()
+    ex = stored(examples(spark, base), "examples")
     test = split_rows(ex, "test")
     root = model_root(spark, base)
-    model = trained_ensemble(spark, base, version, ex)
+    model = E.fit_ensemble(split_rows(ex, "train"))
+    model.save(spark, root, version)
     before = model.score(test).select("sbsc_id", "feature_date",
                                       F.col("score").alias("score_before"))
     fresh = spark.newSession()
@@ -179,9 +184,8 @@ def model_store_roundtrip(spark: SparkSession, base: str,
 
 def top_factors(spark: SparkSession, base: str, feature_date: dt.date = dt.date(2026, 12, 16),
                 version: str = DEFAULT_VERSION, n: int = 3) -> DataFrame:
-    ex = examples(spark, base)
-    model = trained_ensemble(spark, base, version, ex)
-    return E.top_factors(model, ex.where(F.col("feature_date") == F.lit(feature_date)), n)
+    model = trained_ensemble(spark, base, version)
+    return E.top_factors(model, examples(spark, base, [feature_date]), n)
 
 
 def draw_trials(n_trials: int, seed: int) -> list[tuple[int, int, float, int]]:
@@ -191,34 +195,45 @@ def draw_trials(n_trials: int, seed: int) -> list[tuple[int, int, float, int]]:
             for t in range(n_trials)]
 
 
-def hyperparameter_tune(spark: SparkSession, base: str, n_trials: int = 5, seed: int = 42,
-                        k: int = 10, keep_version: str = "tuned-best",
-                        parallel: int = 5) -> DataFrame:
-    """Seeded random search over depth, learning rate and LSTM size, by validation ROC-AUC.
+def try_settings(train: DataFrame, valid: DataFrame, trials: Sequence[tuple[int, int, float, int]],
+                 k: int, parallel: int) -> list[tuple]:
+    """Fit every trial on ``train`` and measure it on ``valid``, some trials at a time.
 
-    Every trial is a distributed ensemble fit on the cached train split, and
-    up to ``parallel`` trials run as concurrent Spark jobs; only parameters
-    and metrics reach the driver.  The best trial's model is stored.
+    Each trial is a distributed ensemble fit; only settings and metrics reach the
+    driver.  Returns (trial, depth, rate, hidden, roc_auc, precision_at_k, model).
     """
-    ex = examples(spark, base)
-    train, valid = split_rows(ex, "train").persist(), split_rows(ex, "validation").persist()
-
     def run(trial):
         t, depth, rate, hidden = trial
         model = E.fit_ensemble(train, {"max_depth": depth, "learning_rate": rate},
                                hidden=hidden, epochs=3, lr=0.05)
         model.version = f"trial-{t}"
         m = E.evaluate(model, valid, k).first()
-        return t, depth, float(rate), hidden, m["roc_auc"], m["precision_at_k"], model
+        return (t, depth, float(rate), hidden, m and m["roc_auc"], m and m["precision_at_k"], model)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        results = list(pool.map(run, draw_trials(n_trials, seed)))
+        return list(pool.map(run, trials))
+
+
+def best_trial(results: list[tuple]) -> tuple | None:
+    """The trial with the highest ROC-AUC, ties to the earlier one; None if none has any."""
     scored = [r for r in results if r[4] is not None]
-    best = max(scored, key=lambda r: (r[4], -r[0])) if scored else None
+    return max(scored, key=lambda r: (r[4], -r[0])) if scored else None
+
+
+def hyperparameter_tune(spark: SparkSession, base: str, n_trials: int = 5, seed: int = 42,
+                        k: int = 10, keep_version: str = "tuned-best",
+                        parallel: int = 5) -> DataFrame:
+    """Seeded random search over depth, learning rate and LSTM size, by validation ROC-AUC.
+
+    The examples are built and stored once for all trials.  The best trial's
+    model is stored.
+    """
+    ex = stored(examples(spark, base), "examples")
+    results = try_settings(split_rows(ex, "train"), split_rows(ex, "validation"),
+                           draw_trials(n_trials, seed), k, parallel)
+    best = best_trial(results)
     if best is not None:
         best[6].save(spark, model_root(spark, base), keep_version)
-    train.unpersist()
-    valid.unpersist()
     rows = [(t, d, r, h, a, p, best is not None and t == best[0])
             for t, d, r, h, a, p, _ in results]
     return spark.createDataFrame(
@@ -282,74 +297,67 @@ def daily_batch_scoring(spark: SparkSession, base: str, feature_date: dt.date =
     """
     from retentio.operators.scores import upsert_user_metrics, user_metrics
     from retentio.session import fresh_work_path
-    from retentio.sources.snapshots import append_new, read_latest, write_version
-
     t = Tables(spark, base)
     model = trained_ensemble(spark, base, version)
-    rows = score_events(model, live_examples(spark, base, feature_date), run_at)
+    live = stored(live_examples(spark, base, feature_date), "live_examples")
+    rows = stored(score_events(model, live, run_at), "batch_scores")
     if history_path is None:
         history_path = fresh_work_path(spark, "score_history")
         t.scored_events.write.parquet(history_path)
     event_cols = [c for c in t.scored_events.columns]
-    append_new(spark, rows.select(*event_cols), history_path, "id")
+    key = ["user_id", "prod_id", "feature_date", "model_version"]
+    append_new(spark, rows.select(*event_cols), history_path, key)
     if serving_root is None:
         serving_root = fresh_work_path(spark, "serving")
         write_version(spark, user_metrics(t.scored_events), serving_root)
     current = read_latest(spark, serving_root)
     write_version(spark, upsert_user_metrics(current, rows.select(*event_cols)), serving_root)
-    stored = spark.read.parquet(history_path).join(rows.select("id", "sbsc_id", "risk_level"),
-                                                   "id")
-    return stored.select("id", "sbsc_id", "user_id", "prod_id", "event_type", "feature_date",
+    return rows.select("id", "sbsc_id", "user_id", "prod_id", "event_type", "feature_date",
                          "score", "threshold", "risk_level", "model_version", "explanation")
 
 
 # ----------------------------------------------------------------------------- retraining
 
-def monthly_retrain(spark: SparkSession, base: str,
-                    months: Sequence[dt.date] = (dt.date(2026, 12, 1),), n_trials: int = 3,
-                    seed: int = 42, k: int = 10) -> DataFrame:
+RETRAIN_MONTHS = (dt.date(2026, 11, 1), dt.date(2026, 12, 1))
+SPLIT_DAYS = 28
+
+
+def retrain_splits(known: DataFrame, month: dt.date) -> DataFrame:
+    """Examples known before ``month`` with their ``split``: the last four weeks gate the
+    model, the four weeks before tune it, and the rest trains it.  No label reaches
+    into the next split."""
+    gate_from = month - dt.timedelta(days=SPLIT_DAYS)
+    split = split_column(F.col("feature_date"), DEFAULT_HORIZON,
+                         gate_from - dt.timedelta(days=SPLIT_DAYS), gate_from)
+    return (known.where(F.date_add("feature_date", DEFAULT_HORIZON) < F.lit(month))
+            .withColumn("split", split).where("split is not null"))
+
+
+def monthly_retrain(spark: SparkSession, base: str, months: Sequence[dt.date] = RETRAIN_MONTHS,
+                    n_trials: int = 3, seed: int = 42, k: int = 10, parallel: int = 3) -> DataFrame:
     """For each month: tune on data labelled before it, refit, gate and store a version.
 
-    Known data for month M: feature dates whose 7-day horizon ends before M.
-    The last four weeks of those are the validation set; the gate applies the
-    three quality targets to validation scores.  A version is stored for every
-    month, and its row says whether it passed.
+    The final model learns from the training and tuning rows and must meet the quality
+    targets on the latest four weeks, which it has not seen.  A version is stored for
+    every month, and its row says whether it passed.  A month whose tuning rows lack a
+    class gets the first trial's settings.
     """
-    from retentio.operators.metrics import kpi_gate
-    from retentio.operators.spine import DEFAULT_HORIZON
-
-    out = []
-    ex_all = examples(spark, base).persist()
-    for month in months:
-        known = ex_all.where(F.date_add("feature_date", DEFAULT_HORIZON) < F.lit(month))
-        val_from = month - dt.timedelta(days=28)
-        split = split_column(F.col("feature_date"), DEFAULT_HORIZON, val_from, month)
-        known = known.withColumn("split", split).where(F.col("split").isNotNull())
-        train = known.where(F.col("split") == "train").persist()
-        valid = known.where(F.col("split") == "validation").persist()
-        best = None
-        for t_, depth, rate, hidden in draw_trials(n_trials, seed):
-            model = E.fit_ensemble(train, {"max_depth": depth, "learning_rate": rate},
-                                   hidden=hidden, epochs=3, lr=0.05)
-            model.version = f"trial-{t_}"
-            auc = E.evaluate(model, valid, k).first()["roc_auc"]
-            if auc is not None and (best is None or auc > best[0]):
-                best = (auc, depth, rate, hidden)
-        _, depth, rate, hidden = best
-        final = E.fit_ensemble(train.unionByName(valid),
+    examples_all = stored(examples(spark, base), "examples")
+
+    def retrain(month: dt.date) -> tuple:
+        rows = retrain_splits(examples_all, month)
+        train, tuning, unseen = (split_rows(rows, s) for s in ("train", "validation", "test"))
+        trials = try_settings(train, tuning, draw_trials(n_trials, seed), k, parallel)
+        _, depth, rate, hidden, *_ = best_trial(trials) or trials[0]
+        model = E.fit_ensemble(train.unionByName(tuning),
                                {"max_depth": depth, "learning_rate": rate}, hidden=hidden)
-        version = f"monthly-{month:%Y-%m}"
-        final.version = version
-        scored = final.score(valid).withColumn("model_version", F.lit(version))
-        metrics = compute_metrics(scored, ["model_version"], k,
-                                  order=[F.col("sbsc_id").desc(), F.col("feature_date").desc()])
-        gate = kpi_gate(metrics).first()
-        final.save(spark, model_root(spark, base), version)
-        out.append((month, version, depth, float(rate), hidden, gate["roc_auc"], gate["pr_auc"],
-                    gate["precision_at_k"], bool(gate["passed"])))
-        train.unpersist()
-        valid.unpersist()
-    ex_all.unpersist()
+        model.save(spark, model_root(spark, base), f"monthly-{month:%Y-%m}")
+        gate = kpi_gate(E.measure(model, unseen, k)).first()
+        measured = [gate and gate[c] for c in ("roc_auc", "pr_auc", "precision_at_k")]
+        return month, model.version, depth, rate, hidden, *measured, bool(gate and gate["passed"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        out = list(pool.map(retrain, months))
     return spark.createDataFrame(out, "month date, model_version string, max_depth int, "
                                       "learning_rate double, lstm_hidden int, roc_auc double, "
                                       "pr_auc double, precision_at_k double, passed boolean")

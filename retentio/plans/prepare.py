@@ -18,6 +18,8 @@ from retentio.operators.spine import (
     time_split,
 )
 from retentio.operators.state import merge_state, state_as_of
+from retentio.session import fresh_work_path
+from retentio.sources.snapshots import path_exists, stored, write_version
 from retentio.sources.tables import Tables
 
 
@@ -25,9 +27,21 @@ def current_state(spark: SparkSession, base: str) -> DataFrame:
     return merge_state(Tables(spark, base).subscriptions)
 
 
-def subscription_state_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Current state per subscription with its number of distinct changes."""
-    return merge_state(Tables(spark, base).subscriptions, with_change_count=True)
+def subscription_state_merge(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Merge a batch of changes into the current-state table under ``root``.
+
+    Changes not seen before join the stored feed (``root``/changes); the state, with
+    each subscription's number of distinct changes, becomes a new version of
+    ``root``/state.  The order of batches does not matter and a replay changes
+    nothing.  Without ``root``, new tables are begun.
+    """
+    root = root or fresh_work_path(spark, "subscription_state")
+    feed, batch = f"{root}/changes", Tables(spark, base).subscriptions.distinct()
+    if path_exists(spark, feed):
+        batch = stored(batch.subtract(spark.read.parquet(feed).select(*batch.columns)), "new_changes")
+    batch.write.mode("append").parquet(feed)
+    state = merge_state(spark.read.parquet(feed), with_change_count=True)
+    return spark.read.parquet(write_version(spark, state, f"{root}/state"))
 
 
 def subscription_state_asof(spark: SparkSession, base: str,

@@ -18,6 +18,8 @@ from retentio.sources.snapshots import path_exists
 
 RISK_LEVELS = ("high", "medium", "low")
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+#: Decimals from 0 to 1: no whole part, or 1 without a fraction, or minus zero.
+UNIT_TEXT = r"^([+]?0*(\.[0-9]*)?|[+]?0*1(\.0*)?|-0*(\.0*)?)$"
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?Z?$"
 
 
@@ -25,8 +27,8 @@ def read_headed_csv(spark: SparkSession, paths: str | Sequence[str], columns: Se
                     multi_line: bool = False) -> DataFrame:
     """Read headed CSV files with the given column names, all as text.
 
-    Adds ``src_file`` and ``_corrupt_record`` (the raw line when its field
-    count does not match the header).  ``multi_line`` allows quoted line
+    Adds ``src_file``, unless the files have that column, and ``_corrupt_record``
+    (the raw line when its field count does not match the header).  ``multi_line`` allows quoted line
     breaks but makes each file one split.
     """
     schema = StructType([StructField(c, StringType()) for c in columns]
@@ -36,7 +38,7 @@ def read_headed_csv(spark: SparkSession, paths: str | Sequence[str], columns: Se
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
           .option("enforceSchema", False)
           .csv(list(paths) if not isinstance(paths, str) else paths))
-    return df.withColumn("src_file", F.input_file_name())
+    return df if "src_file" in columns else df.withColumn("src_file", F.input_file_name())
 
 
 def _t(c: str) -> Column:
@@ -44,7 +46,13 @@ def _t(c: str) -> Column:
 
 
 def parsed_score(c: Column) -> Column:
-    return F.when(c.rlike(DECIMAL_TEXT), c.cast("decimal(38,10)"))
+    """The decimal in [0, 1] that a text of any length states, else NULL.
+
+    The bounds are checked on the text.  Digits after the fifth decide nothing
+    when rounding half up to four decimals and are cut before the cast.
+    """
+    kept = F.regexp_replace(c, r"(\.[0-9]{5})[0-9]+$", "$1")
+    return F.when(c.rlike(DECIMAL_TEXT) & c.rlike(UNIT_TEXT), kept.try_cast("decimal(38,10)"))
 
 
 def parsed_time(c: Column) -> Column:
@@ -61,7 +69,7 @@ def reject_reason(df: DataFrame) -> Column:
     ts = parsed_time(_t("scored_at"))
     return (F.when(user.isNull() | (user == ""), "user_id")
             .when(prod.isNull() | (prod == ""), "prod_id")
-            .when(score.isNull() | (score < 0) | (score > 1), "score")
+            .when(score.isNull(), "score")
             .when(level.isNull() | ~level.isin(*RISK_LEVELS), "risk_level")
             .when(ts.isNull(), "scored_at"))
 

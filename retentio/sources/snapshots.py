@@ -9,9 +9,13 @@ the version it reads from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from retentio.session import checkpoint_root
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from retentio.functions.scoring import stable_id
+from retentio.session import checkpoint_root, fresh_work_path
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,6 +29,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    For results that several later steps read: they are computed once, and a
+    lost executor does not bring the computation back.
+    """
+    path = fresh_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     fs, p = _fs(spark, root)
     if not fs.exists(p):
@@ -56,22 +71,62 @@ def write_version(spark: SparkSession, df: DataFrame, root: str) -> str:
     return target
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> int:
-    """Append the rows whose ``key`` is not yet in the table at ``path``.
+#: How many ids a row can get, should other rows already hold its first ones.
+ID_TRIES = 4
+
+
+def possible_ids(first: Column) -> Column:
+    """The ids a row may be stored under: its preferred one, then hashes of it."""
+    return F.array(first, *[stable_id(first, F.lit(n)) for n in range(1, ID_TRIES)])
+
 
-    The new rows are found and counted before anything is written, so a
-    replayed batch appends nothing.  Returns the number of rows appended.
+def _same_row(key: Sequence[str]) -> Column:
+    """A stored row ``t`` is row ``r`` if their natural keys agree and the id is one of r's."""
+    same = F.array_contains("r._ids", F.col("t.id"))
+    for c in key:
+        same = same & F.col(f"t.{c}").eqNullSafe(F.col(f"r.{c}"))
+    return same
+
+
+def stored_rows(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` that ``append_new`` stored for ``rows``, in this run or an earlier one."""
+    mine = rows.select(*key, possible_ids(F.col("id")).alias("_ids"))
+    return table.alias("t").join(mine.alias("r"), _same_row(key), "left_semi")
+
+
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str]) -> int:
+    """Append the rows that the table at ``path`` lacks, each under an ``id`` of its own.
+
+    ``id`` holds each row's preferred id, a hash of what the row stands for.  Rows
+    stored before are recognised by their natural key together with the id, so a
+    replay appends nothing.  Where another row holds the preferred id, the next
+    possible id is taken: no row is lost to equal hashes.  All new rows are written
+    at once.  Returns their number.
     """
+    checkpoint_root(spark)
+    left = rows.dropDuplicates([*key, "id"]).withColumn("_ids", possible_ids(F.col("id")))
+    taken = left.select("id").limit(0)
     if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(key).distinct()
-        fresh = rows.join(existing, key, "left_anti")
+        table = spark.read.parquet(path)
+        left = left.alias("r").join(table.alias("t"), _same_row(key), "left_anti")
+        taken = table.select("id")
+    # The rows to append must not be recomputed from the table once it changes.
+    left = left.checkpoint()
+    placed = left.limit(0)
+    first = Window.partitionBy("id").orderBy(*key)
+    for n in range(ID_TRIES):
+        held = taken.distinct().withColumn("_held", F.lit(True))
+        tried = (left.withColumn("id", F.col("_ids")[n]).withColumn("_turn", F.row_number().over(first))
+                 .join(held, "id", "left").withColumn("_free", F.col("_held").isNull() & (F.col("_turn") == 1))
+                 .drop("_held", "_turn").checkpoint())
+        free = tried.where("_free").drop("_free")
+        placed, taken = placed.unionByName(free), taken.unionByName(free.select("id"))
+        left = tried.where("not _free").drop("_free")
+        if left.isEmpty():
+            break
     else:
-        fresh = rows
-    # Cut the lineage: the rows to append must not be recomputed from the
-    # table after the append has started changing it.
-    checkpoint_root(spark)
-    fresh = fresh.dropDuplicates([key]).checkpoint(eager=True)
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").parquet(path)
-    return n
+        raise RuntimeError(f"other rows hold all {ID_TRIES} possible ids of a row")
+    count = placed.count()
+    if count:
+        placed.select(*rows.columns).write.mode("append").parquet(path)
+    return count
