@@ -29,7 +29,7 @@ def test_equal_ids_lose_no_row(spark):
 
 
 def test_overlapping_coupon_runs_serve_a_user_once_a_month(spark):
-    base, log = folder("sf0.001"), fresh_work_path(spark, "log")
+    base, log = folder("sf0.01"), fresh_work_path(spark, "log")
     nov = dt.date(2026, 11, 1)
     spark.read.parquet(f"{base}/action_log.parquet").where(F.col("created_at") < F.lit(nov)).write.parquet(log)
     first = campaign.coupon_campaign_run(spark, base, log, run_from=dt.date(2026, 11, 10),
