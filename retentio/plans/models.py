@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,9 +85,7 @@ def gbdt_train(spark: SparkSession, base: str, max_depth: int = 5,
     model = gbdt.fit(split_rows(ex, "train"), {"max_depth": max_depth})
     path = f"{model_root(spark, base)}/{version}/gbdt"
     model.write().overwrite().save(path)
-    from pyspark.ml import PipelineModel
-    stored = PipelineModel.load(path)
-    return gbdt.score(stored, split_rows(ex, "test")).select(
+    return gbdt.score(PipelineModel.load(path), split_rows(ex, "test")).select(
         "sbsc_id", "feature_date", "label", "p_gbdt")
 
 
