@@ -96,3 +96,11 @@ def test_batch_scoring_adds_each_score_once(spark, trained):
         rows = run.collect()
         assert len({r.id for r in rows}) == len({r.sbsc_id for r in rows}) == len(rows) > 0
         assert spark.read.parquet(history).count() == before + len(rows)
+
+
+@pytest.mark.parametrize("train, column", [(models.gbdt_train, "p_gbdt"), (models.ensemble_train, "score")])
+def test_trained_models_rank_later_churners_first(spark, monkeypatch, train, column):
+    monkeypatch.setitem(gbdt.DEFAULT_PARAMS, "max_iter", 10)
+    scored = train(spark, folder("sf0.01")).select(
+        F.col("sbsc_id").alias("id"), "label", F.col(column).alias("score"), F.lit(1).alias("v"))
+    assert compute_metrics(scored, ["v"]).first().roc_auc >= 0.70
