@@ -3,7 +3,9 @@
 Only whole documents are labelled.  A document counts as toxic if at least one of
 its sentences is, so its score is the noisy-or of its sentences' scores:
 1 - product(1 - p).  Fitting that to the document labels teaches the sentence
-scorer, which then also tells where the offending sentences stand.
+scorer, which then also tells where the offending sentences stand.  Only sentences
+with a telling word or stem have a score; all others together count as one, so that
+a text does not grow toxic by its length.
 """
 
 from __future__ import annotations
@@ -48,19 +50,19 @@ def sentence_features(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 @dataclass
 class SentenceModel:
-    """Weights of known words and stems (sorted hashes) and the log-odds of a sentence without any."""
+    """Weights of known words and stems (sorted hashes) and the log-odds of all text without any."""
 
     known: np.ndarray
     weights: np.ndarray
     bias: float
 
     def look_up(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Known features, their sentences' numbers among those with words, these sentences, all stops."""
+        """Known features, the places of their sentences (from 1; 0 is the rest), these sentences, all stops."""
         features, sentence, stops = sentence_features(text)
-        used, place = np.unique(sentence, return_inverse=True)
         at = np.minimum(np.searchsorted(self.known, features), max(len(self.known) - 1, 0))
         hit = self.known[at] == features if len(self.known) else np.zeros(len(features), bool)
-        return at[hit], place[hit], used if len(used) else np.zeros(1, np.int64), stops
+        telling, place = np.unique(sentence[hit], return_inverse=True)
+        return at[hit], place + 1, telling, stops
 
     def log_odds(self, features: np.ndarray, sentence: np.ndarray, count: int) -> np.ndarray:
         return self.bias + np.bincount(sentence, self.weights[features], count)
@@ -93,6 +95,24 @@ def fit(known: np.ndarray, features: list[np.ndarray], sentences: list[np.ndarra
     return SentenceModel(known, theta[:-1], float(theta[-1]))
 
 
+def fit_telling(known: np.ndarray, features: list[np.ndarray], sentences: list[np.ndarray],
+                labels: np.ndarray, least_lift: float = 0.1) -> SentenceModel:
+    """Fit, then fit again on the features that lift a sentence by ``least_lift`` of the way to even odds.
+
+    The others are common words found with toxic ones.  In a long clean text they
+    would let very many sentences add their small chances.
+    """
+    first = fit(known, features, sentences, np.array([1 + len(np.unique(s)) for s in sentences]), labels)
+    keep = first.weights > least_lift * max(-first.bias, 0)
+    number, left, places, counts = np.cumsum(keep) - 1, [], [], []
+    for ids, sentence in zip(features, sentences):
+        telling, place = np.unique(sentence[keep[ids]], return_inverse=True)
+        left.append(number[ids[keep[ids]]])
+        places.append(place + 1)
+        counts.append(1 + len(telling))
+    return fit(known[keep], left, places, np.array(counts), labels)
+
+
 def telling_features(rows: DataFrame, least_rows: int = 4, least_z: float = 5.0, most: int = 50_000) -> np.ndarray:
     """Sorted hashes of words and stems clearly more common in toxic documents (columns text, label)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,15 +151,14 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [blank.look_up(t)[:3] for t in batch.column("text").to_pylist()]
+            found = [blank.look_up(t)[:2] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({
-                "label": batch.column("label"), "features": pa.array([f.tolist() for f, _, _ in found], pa.list_(pa.int64())),
-                "sentences": pa.array([s.tolist() for _, s, _ in found], pa.list_(pa.int64())),
-                "n": pa.array([len(u) for _, _, u in found], pa.int64())})
+                "label": batch.column("label"), "features": pa.array([f.tolist() for f, _ in found], pa.list_(pa.int64())),
+                "sentences": pa.array([s.tolist() for _, s in found], pa.list_(pa.int64()))})
 
-    table = rows.mapInArrow(run, "label int, features array<long>, sentences array<long>, n long").toArrow()
+    table = rows.mapInArrow(run, "label int, features array<long>, sentences array<long>").toArrow()
     features, sentences = ([np.array(x, np.int64) for x in table.column(c).to_pylist()] for c in ("features", "sentences"))
-    return fit(known, features, sentences, table.column("n").to_numpy(), table.column("label").to_numpy())
+    return fit_telling(known, features, sentences, table.column("label").to_numpy())
 
 
 def score(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_col: str = "text",
@@ -148,7 +167,7 @@ def score(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_co
 
     Returns id, key (of the text), score in [0, 1] and ``sentences``: text and
     score of each sentence that scores at least ``report_from`` by itself.  A null
-    or empty text scores as one empty sentence.
+    or empty text scores like any other without telling words.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     spans = pa.list_(pa.struct([("text", pa.string()), ("score", pa.float64())]))
@@ -157,13 +176,13 @@ def score(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_co
         for batch in batches:
             scores, located = [], []
             for text in batch.column("text").to_pylist():
-                features, sentence, used, stops = model.look_up(text)
-                z = model.log_odds(features, sentence, len(used))
+                features, sentence, telling, stops = model.look_up(text)
+                z = model.log_odds(features, sentence, 1 + len(telling))
                 scores.append(float(-np.expm1(-noisy_or(z, np.array([0]))[0])))
-                bad = np.flatnonzero(z >= np.log(report_from / (1 - report_from)))
+                bad = np.flatnonzero(z[1:] >= np.log(report_from / (1 - report_from)))
                 data = (text or "").encode("utf-8", "surrogatepass") if len(bad) else b""
-                located.append([{"text": data[stops[used[i] - 1] if used[i] else 0:stops[used[i]]].decode("utf-8", "replace").strip(),
-                                 "score": float(1 / (1 + np.exp(-z[i])))} for i in bad])
+                located.append([{"text": data[stops[i - 1] if i else 0:stops[i]].decode("utf-8", "replace").strip(),
+                                 "score": float(1 / (1 + np.exp(-odds)))} for i, odds in zip(telling[bad], z[1:][bad])])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("key"), pa.array(scores, pa.float64()), pa.array(located, spans)],
                 ["id", "key", "score", "sentences"])

@@ -57,6 +57,22 @@ def test_toxicity_learns_sentences_from_document_labels(spark):
     assert nothing.agg(F.max("score")).first()[0] < 0.5
 
 
+def test_a_long_clean_text_is_not_toxic(spark):
+    rng, rows, labels = random.Random(3), [], []
+    for i in range(300):
+        parts = [sentence(rng, 8) for _ in range(rng.randrange(2, 9))]
+        if i % 4 == 0:  # invented insults stand for toxic language
+            parts.append("you " + rng.choice(["grobnik", "flurzhead", "snarvling"]))
+        rows.append((i, ". ".join(parts) + "."))
+        labels.append((i, int(i % 4 == 0)))
+    clean = "".join(sentence(rng, 8) + ". " for _ in range(100_000))
+    docs = frame(spark, [*rows, (900, clean), (901, clean + "you grobnik."), (902, "mu1.")])
+    model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    found = {r.id: r for r in toxicity.score(docs.where("doc_id >= 900"), model).collect()}
+    assert found[900].score == found[902].score < 0.5 and not found[900].sentences
+    assert found[901].score >= 0.7 and [s.text for s in found[901].sentences] == ["you grobnik."]
+
+
 def test_mixing_reaches_the_targets(spark):
     rng = random.Random(4)
     words = {"x": ["uvu", "vuv", "uuv"], "y": ["krk", "rkr", "kkr"]}
