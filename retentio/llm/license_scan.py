@@ -5,33 +5,30 @@ row: it retrieves a template wherever the text holds the template's smallest
 shingle under that row's hash.  A window that holds a share c of a template's
 shingles is missed by all b bands with chance (1 - c)**b at most, once in 390,000
 for c = 0.8 and b = 8.  The window of the template's length around the shared
-shingle is then compared with the template shingle by shingle.  Everything here is
-Spark SQL.
+shingle is then compared with the template shingle by shingle.  Phrases that decide
+between licenses with like wording, such as a version, must be there whole.
+Everything here is Spark SQL.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Short public license notices by their common identifiers.
-NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted.",
-    "reserved": "All rights reserved.",
-}
+from retentio.llm.license_notices import common_notices
+
 MOST_TEMPLATES = 5000
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    """The built-in templates as a table (license_id, text)."""
-    pairs = F.create_map(*(F.lit(x) for pair in NOTICES.items() for x in pair))
-    return spark.range(1).select(F.explode(pairs).alias("license_id", "text"))
+    """The built-in templates as a table (license_id, text, deciding)."""
+    license_id, text, deciding = zip(*common_notices())
+    return spark.createDataFrame(pa.table({
+        "license_id": license_id, "text": text, "deciding": pa.array(deciding, pa.list_(pa.string()))}))
 
 
 def word_array(text: Column) -> Column:
@@ -54,47 +51,64 @@ def scan(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col
          shingle_words: int = 3, bands: int = 8, percent: int = 80) -> DataFrame:
     """Windows of each text that hold at least ``percent`` % of a template's shingles.
 
-    Returns id, license_id, start_word (from 0), n_words and containment.  Of
-    overlapping windows for one template the best, then the first, is returned.
+    Returns id, license_id, start_word (from 0), n_words and containment.  A license
+    may have several templates; of its overlapping windows the one with most of a
+    template's shingles, then the first, is returned.  If ``templates`` has a column
+    ``deciding`` (phrases), a window must also hold every shingle of these phrases.
     Templates with fewer words than a shingle, and null or empty texts, match
     nothing.  At most 5,000 templates are accepted, because each task holds them.
     """
-    known = (templates.select("license_id", word_array(F.col("text")).alias("words"))
-             .select("license_id", shingles(F.col("words"), shingle_words).alias("wanted"))
+    phrases = F.col("deciding") if "deciding" in templates.columns else F.array().cast("array<string>")
+    known = (templates.select("license_id", word_array(F.col("text")).alias("words"),
+                              F.transform(F.coalesce(phrases, F.array()), word_array).alias("phrases"))
+             .select("license_id", shingles(F.col("words"), shingle_words).alias("wanted"),
+                     F.flatten(F.transform("phrases", lambda p: shingles(p, shingle_words))).alias("needed"))
              .where(F.size("wanted") > 0))
-    rows = known.select("license_id", "wanted", F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band"))
+    rows = known.select("license_id", "wanted", "needed", F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band"))
     least = F.array_min(F.transform("wanted", lambda h: F.struct(F.xxhash64(h, F.col("band")).alias("order"),
                                                                  h.alias("shingle"))))
     minima = rows.withColumn("shingle", least["shingle"]).select(
-        "license_id", "wanted", "shingle", (F.array_position("wanted", F.col("shingle")) - 1).alias("place")).distinct()
+        "license_id", "wanted", "needed", "shingle", (F.array_position("wanted", F.col("shingle")) - 1).alias("place")).distinct()
     found = minima.limit(MOST_TEMPLATES * bands + 1).select("shingle", F.size("wanted").alias("n")).collect()
     if len(found) > MOST_TEMPLATES * bands:
         raise ValueError(f"more than {MOST_TEMPLATES} templates")
     if not found:
         found = [(0, 0)]
-    keys, reach = sorted({r[0] for r in found}), max(r[1] for r in found)
+    lengths: dict[int, int] = {}
+    for shingle, n in found:
+        lengths[shingle] = max(n, lengths.get(shingle, 0))
+    keys, tiers = sorted(lengths), defaultdict(list)
+    for shingle, n in lengths.items():
+        tiers[1 << n.bit_length()].append(shingle)
+
+    def reach(shingle: Column) -> Column:
+        """At least the length of the longest template that the shingle retrieves."""
+        return F.coalesce(*(F.when(shingle.isin(tiers[n]), n) for n in sorted(tiers)), F.lit(0))
+
 
     text = (docs.select(docs[id_col].alias("id"), F.monotonically_increasing_id().alias("row"),
                         word_array(docs[text_col]).alias("words"))
             .select("id", "row", shingles(F.col("words"), shingle_words).alias("hashes")))
-    places = F.filter(F.transform("hashes", lambda h, i: F.when(h.isin(keys), i)), lambda i: i.isNotNull())
-    around = F.transform(places, lambda i: F.struct(
-        i.alias("at"), F.greatest(i - reach, F.lit(0)).alias("from"),
-        F.element_at("hashes", (i + 1).cast("int")).alias("shingle"),
-        F.slice("hashes", (F.greatest(i - reach, F.lit(0)) + 1).cast("int"), F.lit(2 * reach + 1)).alias("near")))
+    places = F.filter(F.transform("hashes", lambda h, i: F.when(h.isin(keys), F.struct(
+        i.alias("at"), h.alias("shingle"), reach(h).alias("reach")))), lambda x: x.isNotNull())
+    around = F.transform(places, lambda x: F.struct(
+        x["at"].alias("at"), F.greatest(x["at"] - x["reach"], F.lit(0)).alias("from"), x["shingle"].alias("shingle"),
+        F.slice("hashes", F.greatest(x["at"] - x["reach"], F.lit(0)) + 1, 2 * x["reach"] + 1).alias("near")))
     hits = text.select("id", "row", F.explode(around).alias("hit")).select("id", "row", "hit.*")
 
     first = F.greatest(F.col("at") - F.col("place"), F.lit(0)).cast("int")
     window = F.slice("near", first - F.col("from") + 1, F.size("wanted"))
-    share = F.size(F.array_intersect("wanted", window)) / F.size(F.array_distinct("wanted"))
+    shared, size = F.size(F.array_intersect("wanted", window)), F.size(F.array_distinct("wanted"))
     matches = (hits.join(F.broadcast(minima), "shingle")
+               .where(F.size(F.array_except("needed", window)) == 0)
                .select("id", "row", "license_id", first.alias("start_word"),
-                       (F.size("wanted") + shingle_words - 1).alias("n_words"), share.alias("containment"))
+                       (F.size("wanted") + shingle_words - 1).alias("n_words"), shared.alias("shared"),
+                       (shared / size).alias("containment"))
                .where(F.col("containment") >= percent / 100).distinct())
-    order = Window.partitionBy("id", "row", "license_id").orderBy("start_word")
-    fresh = (F.col("start_word") >= F.lag("start_word", 1, -1_000_000).over(order) + F.col("n_words")).cast("int")
+    order = Window.partitionBy("id", "row", "license_id").orderBy("start_word", "n_words")
+    covered = F.max(F.col("start_word") + F.col("n_words")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = (F.col("start_word") >= F.coalesce(covered, F.lit(0))).cast("int")
     return (matches.withColumn("run", fresh)
-            .withColumn("run", F.sum("run").over(order)).groupBy("id", "row", "license_id", "run", "n_words")
-            .agg(F.max(F.struct("containment", (-F.col("start_word")).alias("back"))).alias("best"))
-            .select("id", "license_id", (-F.col("best.back")).alias("start_word"), "n_words",
-                    F.col("best.containment").alias("containment")))
+            .withColumn("run", F.sum("run").over(order)).groupBy("id", "row", "license_id", "run")
+            .agg(F.max(F.struct("shared", "containment", (-F.col("start_word")).alias("back"), "n_words")).alias("best"))
+            .select("id", "license_id", (-F.col("best.back")).alias("start_word"), "best.n_words", "best.containment"))

@@ -142,10 +142,29 @@ def test_license_notices_are_located(spark):
         (7, "Released under the MIT License. " * 2)])
     found = license_scan.scan(docs, license_scan.notices(spark)).collect()
     assert {(r.id, r.license_id, r.start_word) for r in found} == {
-        (1, "Apache-2.0", 40), (5, "reserved", 0), (6, "GPL-3.0", 0), (7, "MIT", 0), (7, "MIT", 5)}
+        (1, "Apache-2.0", 40), (5, "reserved", 0), (6, "GPL-2.0", 0), (7, "MIT", 0), (7, "MIT", 5)}
     assert license_scan.scan(docs.limit(0), license_scan.notices(spark)).count() == 0
 
 
+def test_usual_license_forms_are_named_with_their_version(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation, either version {} of the License, or any later version.")
+    full = {i: t for i, t, _ in license_scan.common_notices() if len(t) > 5000}
+    texts = {
+        "Licensed under the MIT License": "MIT", "Licensed under the Apache License 2.0": "Apache-2.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the Software), to deal in the Software without restriction, including": "MIT",
+        gnu.format("General", 2): "GPL-2.0", gnu.format("General", 3): "GPL-3.0", gnu.format("Lesser General", 3): "LGPL-3.0",
+        "It is licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under the GNU General Public License, version 4.": None,
+        **{t: i for i, t in full.items()}}
+    found = defaultdict(set)
+    for r in license_scan.scan(frame(spark, enumerate(texts)), license_scan.notices(spark)).collect():
+        found[r.id].add(r.license_id)
+    assert [found[i] - {"reserved"} for i in range(len(texts))] == [{x} - {None} for x in texts.values()]
+
+
 @pytest.mark.parametrize("block_rows", [50_000, 150])
 def test_nearest_vectors_reach_most_true_neighbours(spark, block_rows):
     rng = np.random.default_rng(9)
