@@ -93,9 +93,16 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def train_router(vectors: DataFrame, levels: int, most_rows: int) -> Router | None:
-    """Learn 2**levels parts from at most ``most_rows`` vectors, chosen by a hash of their ids."""
-    sample = vectors.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(most_rows).toArrow()
+def train_router(vectors: DataFrame, levels: int, most_rows: int, n_ids: int) -> Router | None:
+    """Learn 2**levels parts from at most ``most_rows`` different vectors, chosen by a hash of their ids.
+
+    ``n_ids`` is about the number of ids.  It bounds the hashes of rows that can be
+    chosen, so that only these are compared to find repeated rows.
+    """
+    share = 1.5 * most_rows / max(n_ids, 1)
+    if share < 1:
+        vectors = vectors.where(F.xxhash64("id") <= int(share * 2**64) - 2**63)
+    sample = vectors.select("id", "vector").distinct().orderBy(F.xxhash64("id"), "id").limit(most_rows).toArrow()
     if len(sample) < 20 << levels:
         return None
     x = matrix(sample.column("vector").combine_chunks())
@@ -129,9 +136,11 @@ def search(vectors: DataFrame, queries: Column, id_col: str = "vec_id", vector_c
     kind = vectors.schema[id_col].dataType.simpleString()
     rows = (vectors.select(vectors[id_col].alias("id"), vectors[vector_col].alias("vector"), queries.alias("asks"))
             .where(F.col("id").isNotNull() & usable(F.col("vector"))))
-    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    length = (rows.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("count"), F.approx_count_distinct("id").alias("ids"))
+              .orderBy(F.desc("count"), "n").first())
     rows = rows.where(F.size("vector") == (length["n"] if length else 0))
-    router = train_router(rows, levels, most_rows)
+    router = train_router(rows, levels, most_rows, length["ids"] if length else 0)
+    rows = rows.groupBy("id", "vector").agg(F.max("asks").alias("asks"))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

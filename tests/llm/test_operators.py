@@ -185,3 +185,13 @@ def test_nearest_vectors_reach_most_true_neighbours(spark, block_rows):
     assert set(got) == set(range(0, 1200, 100)) and hits >= 0.9 * 120
     assert got[100] == list(range(101, 111))
     assert neighbours.search(table.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("block_rows", [50_000, 150])
+def test_repeated_vectors_hide_no_neighbours(spark, block_rows):
+    points = np.random.default_rng(10).standard_normal((1200, 8))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    often = table.where("vec_id % 7 = 1").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(12)))).drop("copy")
+    once, repeated = (sorted(neighbours.search(t, F.col("vec_id") % 100 == 0, block_rows=block_rows).collect())
+                      for t in (table, table.union(table).union(often)))
+    assert len(once) == 120 and repeated == once
