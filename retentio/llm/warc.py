@@ -3,7 +3,8 @@
 The writer stores pages as WARC records, one gzip member each, and repeated
 payloads as revisits.  The reader checks every record.  After a failed check it
 searches for the next member or version line that starts a valid record, goes on
-from there and reports the bytes in between as a gap.
+from there and reports the bytes in between as a gap.  Of a damaged member, the
+records before the damage are kept.
 """
 
 from __future__ import annotations
@@ -114,19 +115,41 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int]:
             "payload": None if revisit else payload}, stop + 4
 
 
-def parse_at(data: bytes, start: int) -> tuple[list[dict], int]:
-    """The records of the gzip member or plain record at ``start``, and the place after it."""
+def text_before_damage(data: bytes, start: int) -> bytes:
+    """What the broken gzip member at ``start`` holds before the byte that cannot be decompressed."""
+    member, parts, step = zlib.decompressobj(31), [], 1 << 16
+    while start < len(data):
+        before = member.copy()
+        try:
+            parts.append(member.decompress(data[start:start + step]))
+            start += step
+        except zlib.error:
+            if step == 1:
+                break
+            member, step = before, step // 16
+    return b"".join(parts)
+
+
+def parse_at(data: bytes, start: int) -> tuple[list[dict], int, str | None]:
+    """The records of the gzip member or plain record at ``start``, the place after them, and why a member's rest is lost."""
     if not data.startswith(MEMBER, start):
         record, stop = parse_record(data, start)
-        return [record], stop
-    member = zlib.decompressobj(31)
+        return [record], stop, None
+    member, problem = zlib.decompressobj(31), "gzip member without end"
     try:
         text = member.decompress(memoryview(data)[start:])
-    except zlib.error as broken:
-        raise ValueError("broken gzip member") from broken
-    if not member.eof:
-        raise ValueError("gzip member without end")
-    return list(salvage(text)), len(data) - len(member.unused_data)
+    except zlib.error:
+        text, problem = text_before_damage(data, start), "broken gzip member"
+    if member.eof:
+        return list(salvage(text)), len(data) - len(member.unused_data), None
+    found = list(salvage(text))
+    while found and found[-1].get("problem"):
+        found.pop()
+    if not found:
+        raise ValueError(problem)
+    member = zlib.decompressobj(31)  # one byte less, or it would read on into the damage
+    member.decompress(memoryview(data)[start:], found[-1]["offset"] + found[-1]["length"] - 1)
+    return found, len(data) - len(member.unconsumed_tail), problem
 
 
 def salvage(data: bytes) -> Iterator[dict]:
@@ -134,7 +157,7 @@ def salvage(data: bytes) -> Iterator[dict]:
     at, gap, problem = 0, None, None
     while at < len(data):
         try:
-            records, stop = parse_at(data, at)
+            records, stop, lost = parse_at(data, at)
         except ValueError as failed:
             if gap is None:
                 gap, problem = at, str(failed)
@@ -142,11 +165,14 @@ def salvage(data: bytes) -> Iterator[dict]:
             at = min(after, default=len(data))
             continue
         if gap is not None:
-            yield {"offset": gap, "length": at - gap, "problem": problem}
+            if at > gap:
+                yield {"offset": gap, "length": at - gap, "problem": problem}
             gap = None
         for record in records:
             yield record | {"offset": at, "length": stop - at}
         at = stop
+        if lost and at < len(data):
+            gap, problem = at, lost
     if gap is not None:
         yield {"offset": gap, "length": len(data) - gap, "problem": problem}
 

@@ -118,6 +118,25 @@ def test_salvage_recovers_records_after_damage(wrap):
     assert sum(r["length"] for r in found) == len(data) and not list(warc.salvage(b""))
 
 
+@pytest.mark.parametrize("truncated", [True, False])
+def test_salvage_keeps_the_records_before_damage_in_a_member(truncated):
+    rng = random.Random(8)
+    records = [warc.record_bytes(f"urn:page:{i}", "u", rng.randbytes(3000), None) for i in range(100)]
+    member = gzip.compress(b"".join(records[:99]))
+    if truncated:
+        member = member[:len(member) // 2]
+    else:  # deliberately corrupted for the test: an unknown kind of block after half of the records
+        packer = zlib.compressobj(wbits=31)
+        member = packer.compress(b"".join(records[:50])) + packer.flush(zlib.Z_FULL_FLUSH) + b"\xff" * 5000
+    for after in (b"", gzip.compress(records[99])):
+        found = list(warc.salvage(member + after))
+        kept = [r["record_id"] for r in found if "record_id" in r]
+        last = ["urn:page:99"] if after else []
+        assert len(kept) >= 49 and kept == [f"urn:page:{i}" for i in range(len(kept) - len(last))] + last
+        gap, = [r for r in found if r.get("problem")]
+        assert gap["offset"] == found[0]["length"] and gap["offset"] + gap["length"] == len(member)
+
+
 def test_url_rules_equal_trying_every_rule(spark):
     rng = random.Random(6)
     rules = [*queries.SITE_RULES, Rule("*/private*", "block", 2)]
