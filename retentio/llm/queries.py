@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import (exact_dedup, license_scan, mixing, near_dedup, neighbours, packing, repeats, toxicity,
-                          url_rules, warc)
+from retentio.llm import (exact_dedup, filter_audit, license_scan, mixing, near_dedup, neighbours, packing, repeats,
+                          toxicity, url_rules, vector_dedup, warc)
 from retentio.llm.url_rules import Rule
 from retentio.session import fresh_work_path
 
@@ -119,3 +119,16 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     found = neighbours.search(read(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order they could run in."""
+    labels = read(spark, base, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    measured = filter_audit.measure(read(spark, base, "documents"))
+    return filter_audit.order_effects(filter_audit.failed_filters(measured).join(labels, "id", "left"))
+
+
+def near_equal_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Group all vectors that links of cosine 0.95 or more connect."""
+    return vector_dedup.similar_vectors(read(spark, base, "embeddings")).withColumnRenamed("id", "vec_id")
