@@ -47,6 +47,10 @@ def baseline_score(visits: Column, fails: Column, searches: Column) -> Column:
     return F.round(p, 4).cast("decimal(5,4)")
 
 
+#: Ids made from hashes start here; counted ids stay below.
+HASHED_IDS_FROM = 2**62
+
+
 def stable_id(*cols: Column) -> Column:
     """Deterministic positive bigint id from a natural key.
 
@@ -54,4 +58,4 @@ def stable_id(*cols: Column) -> Column:
     small sequential ids of existing history rows and is the same on rerun.
     """
     h = F.xxhash64(*cols)
-    return (h.bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF)).bitwiseOR(F.lit(0x4000000000000000)))
+    return (h.bitwiseAND(F.lit(HASHED_IDS_FROM - 1)).bitwiseOR(F.lit(HASHED_IDS_FROM)))

@@ -17,8 +17,9 @@ from retentio.plans.prepare import feature_table
 from retentio.session import fresh_work_path
 from retentio.sources import csv as C
 from retentio.sources import ingest as I
+from retentio.sources.csv_import import import_csv, imported
 from retentio.sources.snapshots import append_new, stored, stored_rows, write_version
-from retentio.sources.tables import Tables
+from retentio.sources.tables import SCHEMAS, Tables
 
 
 def payments_ingest(spark: SparkSession, base: str, path: str | None = None,
@@ -63,6 +64,16 @@ def metrics_csv_load(spark: SparkSession, files: str | Sequence[str], table_root
     return spark.read.parquet(write_version(spark, C.valid_metrics(lines), table_root))
 
 
+def score_history_csv_import(spark: SparkSession, files: str | Sequence[str], root: str | None = None) -> DataFrame:
+    """Import score history exported as headed CSV files, and return the whole typed table.
+
+    A file that breaks the table's columns, types or ids leaves no row in it.
+    """
+    root = root or fresh_work_path(spark, "imported_history")
+    import_csv(spark, files, root, SCHEMAS["scored_events"])
+    return imported(spark, root, SCHEMAS["scored_events"])
+
+
 def feature_store_write(spark: SparkSession, base: str,
                         dates: Sequence[dt.date] = DEFAULT_FEATURE_DATES,
                         store: str | None = None) -> DataFrame:

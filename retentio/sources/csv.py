@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from retentio.sources.snapshots import path_exists
+from retentio.sources.csv_import import file_headers, misfit, read_by_header, typed
+from retentio.sources.snapshots import path_exists, stored
 
 RISK_LEVELS = ("high", "medium", "low")
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -101,30 +102,44 @@ def csv_append(spark: SparkSession, paths: str | Sequence[str], table_path: str,
                multi_line: bool = False) -> int:
     """Append headed CSV files to a Parquet table: extract, transform, align, load.
 
-    Every field is read as text (no inference pass).  ``transform`` is an
-    optional whole-batch hook (identity by default).  The table's columns fix
-    the layout: a batch column the table lacks is dropped, and a table column
-    the batch lacks raises before anything is written.  A first load takes
-    the batch's own columns.  An empty batch writes nothing.  The append is
-    one Spark write, so its files are committed together or not at all.
-    Returns the number of rows appended.
+    Every file is read by its own header, as text (no inference pass).  ``transform``
+    is an optional whole-batch hook (identity by default).  The table fixes the layout:
+    a batch column it lacks is dropped, and one that the batch lacks raises, as does a
+    value that does not fit the column's type or a row with more or fewer fields than
+    its header, all before anything is written.  A first load takes the batch's own
+    columns.  An empty batch writes nothing.  The append is one Spark write, so its
+    files are committed together or not at all.  Returns the number of rows appended.
     """
-    reader = spark.read.option("header", True).option("escape", '"') \
-        .option("multiLine", multi_line).option("inferSchema", False)
-    batch = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    headers = file_headers(spark, paths)
+    for file, names in headers.items():
+        if None in names or len(set(names)) < len(names):
+            raise ValueError(f"{file} has a nameless or repeated column")
+    columns = list(dict.fromkeys(c for names in headers.values() for c in names))
+    table = spark.read.parquet(table_path).schema if path_exists(spark, table_path) else None
+    if not columns:
+        return 0
+    common = [c for c in columns if all(c in names for names in headers.values())]
+    rows = stored(read_by_header(spark, headers, columns, multi_line), "csv_rows")
+    ragged = rows.where("_ragged").select("_file").first()
+    if ragged:
+        raise ValueError(f"{ragged[0]} has a row with more or fewer fields than its header")
+    batch = rows.drop("_file", "_ragged")
     if transform is not None:
         batch = batch.transform(transform)
-    if path_exists(spark, table_path):
-        columns = spark.read.parquet(table_path).columns
-        missing = [c for c in columns if c not in batch.columns]
+    if table is not None:
+        missing = [c for c in table.names if c not in batch.columns or (c in columns and c not in common)]
         if missing:
             raise ValueError(f"batch lacks table columns {missing}")
-        batch = batch.select(*columns)
-    batch = batch.persist()
-    try:
-        n = batch.count()
-        if n:
-            batch.write.mode("append").parquet(table_path)
-        return n
-    finally:
-        batch.unpersist()
+        text = batch.select(*(F.col(c).cast("string") for c in table.names))
+        batch = text.select(misfit(text, table).alias("_misfit"), *(typed(text[f.name], f.dataType).alias(f.name)
+                                                                     for f in table))
+    batch = stored(batch, "csv_batch")
+    if table is not None:
+        wrong = batch.where("_misfit is not null").select("_misfit").first()
+        if wrong:
+            raise ValueError(f"a value does not fit the table's column {wrong[0]}")
+        batch = batch.drop("_misfit")
+    n = batch.count()
+    if n:
+        batch.write.mode("append").parquet(table_path)
+    return n

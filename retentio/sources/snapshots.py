@@ -63,6 +63,12 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(version_path(root, versions[-1])) if versions else None
 
 
+def read_versions(spark: SparkSession, root: str) -> DataFrame | None:
+    """All committed versions together, for tables to which each version adds rows."""
+    versions = committed_versions(spark, root)
+    return spark.read.parquet(*(version_path(root, v) for v in versions)) if versions else None
+
+
 def write_version(spark: SparkSession, df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of the snapshot table at ``root``."""
     versions = committed_versions(spark, root)
