@@ -11,8 +11,10 @@ from __future__ import annotations
 import base64
 import functools
 import math
+import re
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +27,43 @@ from retentio.llm.common import stored
 #: How byte-level pair encoding cuts text before merging: contractions, letters, digits, signs, blanks.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+#: White space so long that the cutting pattern would run out of stack.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
+@dataclass
+class Encoder:
+    """Byte-pair encoding of whole texts, and of single pieces that are not cut first."""
+
+    texts: tiktoken.Encoding
+    pieces: tiktoken.Encoding
 
 
 @functools.cache
-def load_encoding(ranks_file: str) -> tiktoken.Encoding:
+def load_encoding(ranks_file: str) -> Encoder:
     """The byte-pair encoding of a file with one base64 token and its id a line."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+    special = {SPECIAL: len(ranks)}
+    return Encoder(*(tiktoken.Encoding("ranks", pat_str=cut, mergeable_ranks=ranks, special_tokens=special)
+                     for cut in (WORDS, r"[\s\S]+")))
 
 
-def token_ids(encoding: tiktoken.Encoding, text: str) -> bytes:
-    """The ids of a whole text as little-endian unsigned 32-bit numbers."""
-    return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+def token_ids(encoder: Encoder, text: str) -> bytes:
+    """The ids of a whole text as little-endian unsigned 32-bit numbers.
+
+    A long blank is one piece, but for its last character if text follows.
+    """
+    ids, done = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        start, end = blank.span()
+        if end < len(text) and not text.startswith(SPECIAL, end):
+            end -= 1
+        ids += [encoder.texts.encode_to_numpy(text[done:start], allowed_special="all"),
+                encoder.pieces.encode_to_numpy(text[start:end])]
+        done = end
+    ids.append(encoder.texts.encode_to_numpy(text[done:], allowed_special="all"))
+    return np.concatenate(ids).astype("<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",

@@ -152,6 +152,15 @@ def test_url_rules_equal_trying_every_rule(spark):
     assert url_rules.host_and_path("HTTP://Ä.Org?x/y") == ("Ä.org", "")
 
 
+def test_long_blanks_keep_the_ids_of_the_tokenizer():
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = packing.load_encoding(queries.ranks_file())
+    blank = " " * 1_000_000
+    for text in (blank, f"a{blank}b", f"a {blank}\n!c", f"{blank}<|endoftext|> x", f"x\u3000{blank}\n"):
+        ids = np.frombuffer(packing.token_ids(encoder, text), "<u4").tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_license_notices_are_located(spark):
     rng = random.Random(7)
     before, after = sentence(rng, 40), sentence(rng, 30)
