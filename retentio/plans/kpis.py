@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import behaviour as B
 from retentio.operators import experiments as X
+from retentio.operators import lifetimes
 from retentio.operators.state import merge_state
 from retentio.sources.tables import Tables
 
@@ -59,3 +60,15 @@ def late_arrival_corrections(spark: SparkSession, base: str) -> DataFrame:
 
 def behaviour_daily_totals(spark: SparkSession, base: str) -> DataFrame:
     return B.behaviour_daily_totals(Tables(spark, base).web_logs)
+
+
+def churn_by_tenure(spark: SparkSession, base: str) -> DataFrame:
+    """Churn and survival per 30 days of tenure and billing cycle, to time offers."""
+    t = Tables(spark, base)
+    return lifetimes.churn_by_tenure(merge_state(t.subscriptions), t.products)
+
+
+def churn_warning_review(spark: SparkSession, base: str) -> DataFrame:
+    """For every subscription that ended: whether a high score warned, how early, and who was contacted."""
+    t = Tables(spark, base)
+    return lifetimes.churn_warning_review(merge_state(t.subscriptions), t.scored_events, t.action_log)

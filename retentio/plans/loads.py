@@ -18,6 +18,7 @@ from retentio.session import fresh_work_path
 from retentio.sources import csv as C
 from retentio.sources import ingest as I
 from retentio.sources.csv_import import import_csv, imported
+from retentio.sources.dated import read_dates, write_dates
 from retentio.sources.snapshots import append_new, stored, stored_rows, write_version
 from retentio.sources.tables import SCHEMAS, Tables
 
@@ -77,13 +78,12 @@ def score_history_csv_import(spark: SparkSession, files: str | Sequence[str], ro
 def feature_store_write(spark: SparkSession, base: str,
                         dates: Sequence[dt.date] = DEFAULT_FEATURE_DATES,
                         store: str | None = None) -> DataFrame:
-    """Write the feature table for ``dates`` into a store partitioned by feature_date,
-    replacing only those dates, and read back what was written."""
+    """Write the feature table for ``dates`` into a store by feature_date, replacing only
+    those dates, all in one step, and read back what was written."""
     store = store or fresh_work_path(spark, "feature_store")
-    feats = feature_table(spark, base, dates)
-    I.write_partitions(feats, store, "feature_date")
-    built = [F.lit(d) for d in label_dates(dates)]
-    back = spark.read.parquet(store).where(F.col("feature_date").isin(*built))
+    feats, built = feature_table(spark, base, dates), label_dates(dates)
+    write_dates(feats, store, "feature_date", built)
+    back = read_dates(spark, store, "feature_date", feats.schema, built)
     return back.select("sbsc_id", "feature_date", "label", "fail_cnt_14d", "succ_cnt_30d",
                        "cancel_page_visit_14d", "switch_cnt_30d")
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import features as feat
 from retentio.operators import sequences as seq
+from retentio.operators.recovery import RECOVERY_FEATURE, attach_recovery_feature
 from retentio.operators.spine import (
     DEFAULT_FEATURE_DATES,
     DEFAULT_HORIZON,
@@ -18,6 +19,7 @@ from retentio.operators.spine import (
     time_split,
 )
 from retentio.operators.state import merge_state, state_as_of
+from retentio.plans.oracles import LABELS
 from retentio.session import fresh_work_path
 from retentio.sources.snapshots import path_exists, stored, write_version
 from retentio.sources.tables import Tables
@@ -77,6 +79,25 @@ def payment_features(spark: SparkSession, base: str,
     return out.select("sbsc_id", "feature_date", *feat.PAYMENT_FEATURES)
 
 
+def recovery_feature(spark: SparkSession, base: str,
+                     dates: Sequence[dt.date] = DEFAULT_FEATURE_DATES) -> DataFrame:
+    """Failed payments of the last 30 days that no payment has made good by the feature date."""
+    out = attach_recovery_feature(_label_spine(spark, base, dates), Tables(spark, base).payments, label_dates(dates))
+    return out.select("sbsc_id", "feature_date", RECOVERY_FEATURE)
+
+
+RECOVERY_FEATURE_SQL = f"""WITH {LABELS},
+p AS (SELECT DISTINCT ON (payment_id) payment_id, user_id, prod_id, paid_at, lower(trim(status)) AS status FROM payments),
+f AS (SELECT user_id, prod_id, paid_at, CAST(paid_at AT TIME ZONE 'UTC' AS DATE) AS d FROM p WHERE status = 'fail')
+SELECT sbsc_id, feature_date, count(f.d) AS unrecovered_fail_cnt_30d
+FROM lab LEFT JOIN f ON f.user_id = lab.user_id AND f.prod_id = lab.prod_id AND feature_date - d BETWEEN 0 AND 29
+  AND NOT EXISTS (
+    SELECT 1 FROM p WHERE p.status = 'success' AND p.user_id = f.user_id AND p.prod_id = f.prod_id
+      AND p.paid_at > f.paid_at AND p.paid_at <= f.paid_at + INTERVAL 168 HOUR
+      AND CAST(p.paid_at AT TIME ZONE 'UTC' AS DATE) <= feature_date)
+GROUP BY ALL"""
+
+
 def plan_change_features(spark: SparkSession, base: str,
                          dates: Sequence[dt.date] = DEFAULT_FEATURE_DATES) -> DataFrame:
     t = Tables(spark, base)
