@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.functions.scoring import BASELINE_COEFFICIENTS, baseline_score, stable_id
 from retentio.operators import pii
+from retentio.operators.conformance import OUTPUT_TABLES, Declaration, check_table
 from retentio.operators.features import attach_behaviour_features, attach_payment_features
 from retentio.operators.spine import DEFAULT_FEATURE_DATES, label_dates, live_spine
 from retentio.operators.state import merge_state
@@ -20,7 +22,7 @@ from retentio.sources import ingest as I
 from retentio.sources.csv_import import import_csv, imported
 from retentio.sources.dated import read_dates, write_dates
 from retentio.sources.snapshots import append_new, stored, stored_rows, write_version
-from retentio.sources.tables import SCHEMAS, Tables
+from retentio.sources.tables import SCHEMAS, Tables, read_table
 
 
 def payments_ingest(spark: SparkSession, base: str, path: str | None = None,
@@ -88,9 +90,29 @@ def feature_store_write(spark: SparkSession, base: str,
                        "cancel_page_visit_14d", "switch_cnt_30d")
 
 
+DEFAULT_RUN_AT = dt.datetime(2027, 1, 1)
+
+
+def output_table_conformance(spark: SparkSession, base: str, declared: Mapping[str, Declaration] = OUTPUT_TABLES,
+                             root: str | None = None, run_at: dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Check each declared table, and count the rows that break each of its rules.
+
+    The typed rows that break none go to ``root``/<table>/rows, and every offending row
+    with its rule to ``root``/<table>/offending, each as a new version.
+    """
+    root = root or fresh_work_path(spark, "conformance")
+    tables = {name: read_table(spark, base, name) for name in declared}
+    counts = []
+    for name, rules in declared.items():
+        fits, offending = check_table(tables, name, rules, run_at)
+        write_version(spark, fits, f"{root}/{name}/rows")
+        kept = spark.read.parquet(write_version(spark, offending, f"{root}/{name}/offending"))
+        counts.append(kept.groupBy(F.lit(name).alias("table_name"), "rule").agg(F.count("*").alias("n_rows")))
+    return reduce(DataFrame.union, counts)
+
+
 BASELINE_VERSION = "baseline-0"
 BASELINE_DATE = dt.date(2026, 12, 2)
-DEFAULT_RUN_AT = dt.datetime(2027, 1, 1)
 HISTORY_COLUMNS = ["id", "sbsc_id", "user_id", "prod_id", "event_type", "feature_date", "score",
                    "threshold", "model_version", "explanation", "scored_at"]
 

@@ -30,6 +30,16 @@ def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
+def touched_rows(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The rows of ``table`` whose ``column`` has a value that ``rows`` holds, such as its dates.
+
+    The values are few and passed as literals, so only their partitions are listed and read.
+    """
+    values = [r[0] for r in rows.select(column).distinct().collect()]
+    found = table.where(F.col(column).isin([v for v in values if v is not None]))
+    return found.union(table.where(F.col(column).isNull())) if None in values else found
+
+
 def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, partition_col: str,
                      key: str) -> None:
     """Upsert ``batch`` into a partitioned table, one row per ``key``.
@@ -42,8 +52,7 @@ def merge_partitions(spark: SparkSession, batch: DataFrame, path: str, partition
     if not path_exists(spark, path):
         write_partitions(batch.dropDuplicates([key]), path, partition_col)
         return
-    touched = batch.select(partition_col).distinct()
-    stored = spark.read.parquet(path).join(touched, partition_col, "left_semi")
+    stored = touched_rows(spark.read.parquet(path), batch, partition_col)
     merged = stored.unionByName(batch.select(*stored.columns)).dropDuplicates([key])
     staging = fresh_work_path(spark, "staging")
     write_partitions(merged, staging, partition_col)
