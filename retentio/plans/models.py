@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import random
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 
 from retentio.operators import ensemble as E
 from retentio.operators import gbdt, lstm
-from retentio.operators.features import STATIC_FEATURES
+from retentio.operators.features import PAYMENT_FEATURES, PLAN_FEATURES, STATIC_FEATURES
 from retentio.operators.features import feature_table as build_feature_table
 from retentio.operators.metrics import kpi_gate
+from retentio.operators.recovery import RECOVERY_FEATURE, attach_recovery_feature
+from retentio.operators.sequences import STEP_FIELDS
 from retentio.operators.sequences import build_sequences as build_seq
 from retentio.operators.spine import (
     DEFAULT_FEATURE_DATES,
@@ -240,6 +243,56 @@ def hyperparameter_tune(spark: SparkSession, base: str, n_trials: int = 5, seed:
               "precision_at_k double, is_best boolean")
 
 
+# ----------------------------------------------------------------------------- feature groups
+
+@dataclass(frozen=True)
+class FeatureGroup:
+    """What a model may see: static features, and which values of each sequence step."""
+
+    static: tuple[str, ...]
+    steps: tuple[str, ...] = STEP_FIELDS
+
+
+FEATURE_GROUPS = {
+    "transactions": FeatureGroup((*PAYMENT_FEATURES, *PLAN_FEATURES), ("succ_cnt", "fail_cnt")),
+    "all": FeatureGroup(tuple(STATIC_FEATURES)),
+    "all_recovery": FeatureGroup((*STATIC_FEATURES, RECOVERY_FEATURE)),
+}
+
+
+def seen_by(group: FeatureGroup, ex: DataFrame) -> DataFrame:
+    """The examples with the features and step values of ``group`` and no others."""
+    places = [STEP_FIELDS.index(c) for c in group.steps]
+    steps = F.transform("seq", lambda step: F.array(*(step[i] for i in places)))
+    return ex.select(*E.KEYS, "label", *group.static, steps.alias("seq"))
+
+
+def feature_group_comparison(spark: SparkSession, base: str, groups: Mapping[str, FeatureGroup] = FEATURE_GROUPS,
+                             k: int = 10, parallel: int = 3) -> DataFrame:
+    """Fit one ensemble for each group of features on the train split and measure it on the test split.
+
+    The examples are built and stored once.  Each model receives a view of them that
+    holds only its own features.
+    """
+    ex = examples(spark, base)
+    if any(RECOVERY_FEATURE in g.static for g in groups.values()):
+        ex = attach_recovery_feature(ex, Tables(spark, base).payments, label_dates(DEFAULT_FEATURE_DATES))
+    ex = stored(ex, "group_examples")
+
+    def compare(item: tuple[str, FeatureGroup]) -> tuple:
+        name, group = item
+        seen = {split: seen_by(group, split_rows(ex, split)) for split in ("train", "test")}
+        model = E.fit_ensemble(seen["train"], features=group.static, inputs=len(group.steps))
+        model.version = name
+        m = E.evaluate(model, seen["test"], k).first()
+        return name, len(group.static), len(group.steps), m.n, m.positives, m.roc_auc, m.pr_auc, m.precision_at_k
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(compare, groups.items()))
+    return spark.createDataFrame(rows, "feature_group string, n_static int, seq_width int, n bigint, positives bigint, "
+                                       "roc_auc double, pr_auc double, precision_at_k double")
+
+
 # ----------------------------------------------------------------------------- batch scoring
 
 SCORING_DATE = dt.date(2026, 12, 16)

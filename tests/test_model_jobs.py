@@ -104,3 +104,43 @@ def test_trained_models_rank_later_churners_first(spark, monkeypatch, train, col
     scored = train(spark, folder("sf0.01")).select(
         F.col("sbsc_id").alias("id"), "label", F.col(column).alias("score"), F.lit(1).alias("v"))
     assert compute_metrics(scored, ["v"]).first().roc_auc >= 0.70
+
+
+def test_each_group_sees_only_its_features(spark, monkeypatch):
+    groups = {"bills": models.FeatureGroup(("fail_cnt_14d", "avg_amt_30d"), ("fail_cnt",)),
+              "recovery": models.FeatureGroup((*STATIC_FEATURES, "unrecovered_fail_cnt_30d"), ("cancel_page_visit", "succ_cnt"))}
+    seen, fit = {}, E.fit_ensemble
+
+    def watched(train, **options):
+        row = train.first()
+        seen[tuple(options["features"])] = set(train.columns), {len(step) for step in row.seq}
+        return fit(train, {"max_iter": 3, "max_depth": 2}, hidden=4, epochs=1, **options)
+
+    monkeypatch.setattr(E, "fit_ensemble", watched)
+    found = {r.feature_group: r for r in models.feature_group_comparison(spark, folder("sf0.001"), groups).collect()}
+    for name, group in groups.items():
+        columns, widths = seen[group.static]
+        assert columns == {"sbsc_id", "feature_date", "label", "seq", *group.static} and widths == {len(group.steps)}
+        r = found[name]
+        assert (r.n_static, r.seq_width) == (len(group.static), len(group.steps)) and 0 <= r.roc_auc <= 1
+    assert len({(r.n, r.positives) for r in found.values()}) == 1
+
+
+def test_step_values_are_chosen_by_name(spark):
+    ex = spark.sql("select 1L sbsc_id, date'2026-08-05' feature_date, 1 label, 5L fail_cnt_14d, 9L other, "
+                   "array(array(1D, 2D, 3D), array(4D, 5D, 6D)) seq")
+    row = models.seen_by(models.FeatureGroup(("fail_cnt_14d",), ("cancel_page_visit", "succ_cnt")), ex).first()
+    assert row.seq == [[3.0, 1.0], [6.0, 4.0]] and "other" not in row
+
+
+def test_tuning_and_retraining_store_loadable_models(spark, monkeypatch):
+    monkeypatch.setitem(gbdt.DEFAULT_PARAMS, "max_iter", 2)
+    base = folder("sf0.001")
+    trials = models.hyperparameter_tune(spark, base, n_trials=2, parallel=2).collect()
+    assert len(trials) == 2 and sum(r.is_best for r in trials) == 1
+    assert max(r.roc_auc for r in trials) == next(r.roc_auc for r in trials if r.is_best)
+    month = dt.date(2026, 12, 1)
+    row = models.monthly_retrain(spark, base, [month], n_trials=1, parallel=1).first()
+    assert row.month == month and 0 <= row.roc_auc <= 1
+    for version in ("tuned-best", row.model_version):
+        assert E.Ensemble.load(spark, models.model_root(spark, base), version).features == STATIC_FEATURES
