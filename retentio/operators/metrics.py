@@ -209,11 +209,15 @@ def backtest_set(events: DataFrame, state: DataFrame, cutoff: dt.date = BACKTEST
     Each end date is expanded to the ``horizon`` feature dates it labels, so
     the label is an exact equi-join, not a range join.
     """
-    s = scored(events).where(F.col("feature_date") <= F.lit(cutoff))
+    out = with_outcome(scored(events).where(F.col("feature_date") <= F.lit(cutoff)), state, horizon)
+    return out.select("id", "user_id", "prod_id", "feature_date", "model_version", "score", "label")
+
+
+def with_outcome(scores: DataFrame, state: DataFrame, horizon: int = 7) -> DataFrame:
+    """Add ``label``: 1 when a subscription of the user and product ended 1..horizon days after the feature date."""
     ends = state.where(F.col("sbsc_end_dt").isNotNull()).select(
         "user_id", "prod_id",
         F.explode(F.sequence(F.date_sub("sbsc_end_dt", horizon), F.date_sub("sbsc_end_dt", 1)))
         .alias("feature_date")).distinct().withColumn("_hit", F.lit(1))
-    out = s.join(ends, ["user_id", "prod_id", "feature_date"], "left")
-    return out.select("id", "user_id", "prod_id", "feature_date", "model_version", "score",
-                      F.coalesce("_hit", F.lit(0)).cast("int").alias("label"))
+    out = scores.join(ends, ["user_id", "prod_id", "feature_date"], "left")
+    return out.withColumn("label", F.coalesce("_hit", F.lit(0)).cast("int")).drop("_hit")

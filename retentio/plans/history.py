@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retentio.operators import metrics as M
 from retentio.operators import scores as S
+from retentio.operators.calibration import calibrate
 from retentio.operators.state import merge_state
 from retentio.session import fresh_work_path
 from retentio.sources.snapshots import read_latest, write_version
@@ -109,3 +110,8 @@ def score_drift(spark: SparkSession, base: str, bins: int = 10,
     """Weekly population stability index of each model version's scores against
     its first scoring month, flagging weeks that call for retraining."""
     return S.score_drift(Tables(spark, base).scored_events, bins, alert_at)
+
+
+def score_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """The churn probability observed at each score, per model version."""
+    return calibrate(score_backtest_set(spark, base))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retentio.operators import behaviour as B
 from retentio.operators import experiments as X
 from retentio.operators import lifetimes
+from retentio.operators.search_terms import missed_terms
 from retentio.operators.state import merge_state
 from retentio.sources.tables import Tables
 
@@ -72,3 +73,9 @@ def churn_warning_review(spark: SparkSession, base: str) -> DataFrame:
     """For every subscription that ended: whether a high score warned, how early, and who was contacted."""
     t = Tables(spark, base)
     return lifetimes.churn_warning_review(merge_state(t.subscriptions), t.scored_events, t.action_log)
+
+
+def missed_cancel_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Search words that precede subscription ends but that the cancel keywords miss."""
+    t = Tables(spark, base)
+    return missed_terms(t.web_logs, merge_state(t.subscriptions))

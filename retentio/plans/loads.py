@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.functions.scoring import BASELINE_COEFFICIENTS, baseline_score, stable_id
-from retentio.operators import pii
+from retentio.operators import erasure, pii
 from retentio.operators.conformance import OUTPUT_TABLES, Declaration, check_table
 from retentio.operators.features import attach_behaviour_features, attach_payment_features
 from retentio.operators.spine import DEFAULT_FEATURE_DATES, label_dates, live_spine
@@ -21,8 +22,8 @@ from retentio.sources import csv as C
 from retentio.sources import ingest as I
 from retentio.sources.csv_import import import_csv, imported
 from retentio.sources.dated import read_dates, write_dates
-from retentio.sources.snapshots import append_new, stored, stored_rows, write_version
-from retentio.sources.tables import SCHEMAS, Tables, read_table
+from retentio.sources.snapshots import append_new, path_exists, stored, stored_rows, write_version
+from retentio.sources.tables import SCHEMAS, Tables, read_table, table_path
 
 
 def payments_ingest(spark: SparkSession, base: str, path: str | None = None,
@@ -62,9 +63,11 @@ def metrics_csv_load(spark: SparkSession, files: str | Sequence[str], table_root
         "line_no", F.col("line_no").try_cast("bigint"))
     table_root = table_root or fresh_work_path(spark, "user_metrics")
     quarantine_root = quarantine_root or fresh_work_path(spark, "metric_rejects")
-    bad = lines.withColumn("reason", C.reject_reason(lines)).where("reason is not null")
-    write_version(spark, bad, quarantine_root)
-    return spark.read.parquet(write_version(spark, C.valid_metrics(lines), table_root))
+    ragged = F.when(F.col("_corrupt_record").isNotNull(), "fields")
+    lines = stored(lines.withColumn("reason", F.coalesce(C.reject_reason(lines), ragged)), "metric_lines")
+    write_version(spark, lines.where("reason is not null"), quarantine_root)
+    valid = C.valid_metrics(lines.where("reason is null").drop("reason"))
+    return spark.read.parquet(write_version(spark, valid, table_root))
 
 
 def score_history_csv_import(spark: SparkSession, files: str | Sequence[str], root: str | None = None) -> DataFrame:
@@ -173,3 +176,28 @@ def subscriber_pii_protect(spark: SparkSession, base: str, key: bytes,
     if bad:
         raise RuntimeError(f"{bad} rows failed the decryption round trip")
     return stored
+
+
+def personal_data_erasure(spark: SparkSession, base: str, users: DataFrame | None = None, key: bytes | None = None,
+                          root: str | None = None, ended_by: dt.date = dt.date(2026, 9, 30)) -> DataFrame:
+    """Write copies of all tables from which users are erased, and count the changed rows.
+
+    ``users`` (user_id) are by default those whose last subscription ended by ``ended_by``.
+    ``root`` becomes a table folder like ``base``.  To go on after a stop, pass the same
+    ``root`` and ``key``: finished tables are kept.  Then throw the key away.
+    """
+    root, t = root or fresh_work_path(spark, "erased"), Tables(spark, base)
+    users = users if users is not None else erasure.ended_users(merge_state(t.subscriptions), ended_by)
+    erased = stored(erasure.new_ids(users, key or secrets.token_bytes(32)), "erased_users")
+    counts = []
+    for name in (*erasure.DELETED, *erasure.RENAMED):
+        delete, path = name in erasure.DELETED, table_path(root, name)
+        marked = erasure.mark(read_table(spark, base, name), erased)
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            erasure.erase(marked, delete).write.mode("overwrite").parquet(path)
+        left = read_table(spark, root, name)
+        if not erasure.mark(left, erased).where("new_id is not null").isEmpty():
+            raise RuntimeError(f"erased users are left in {name}")
+        hit = marked.where("new_id is not null").count()
+        counts.append((name, hit if delete else 0, 0 if delete else hit, left.count()))
+    return spark.createDataFrame(counts, "table_name string, n_deleted bigint, n_replaced bigint, n_left bigint")

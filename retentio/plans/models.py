@@ -31,7 +31,14 @@ from retentio.operators.spine import (
 )
 from retentio.operators.state import merge_state
 from retentio.session import work_path
-from retentio.sources.snapshots import append_new, path_exists, read_latest, stored, write_version
+from retentio.sources.snapshots import (
+    append_new,
+    path_exists,
+    read_latest,
+    stored,
+    stored_rows,
+    write_version,
+)
 from retentio.sources.tables import Tables
 
 DEFAULT_VERSION = "ensemble-v1"
@@ -243,6 +250,34 @@ def hyperparameter_tune(spark: SparkSession, base: str, n_trials: int = 5, seed:
               "precision_at_k double, is_best boolean")
 
 
+BENEFIT_MONTHS = (dt.date(2026, 10, 1), dt.date(2026, 11, 1), dt.date(2026, 12, 1))
+
+
+def retraining_benefit(spark: SparkSession, base: str, months: Sequence[dt.date] = BENEFIT_MONTHS, k: int = 10,
+                       parallel: int = 3) -> DataFrame:
+    """Measure in each month a model fitted anew on all earlier labels, and the first month's model unchanged."""
+    ex = stored(examples(spark, base), "benefit_examples")
+
+    def known(month: dt.date) -> DataFrame:
+        return ex.where(F.date_add("feature_date", DEFAULT_HORIZON) < F.lit(month))
+
+    def fit(month: dt.date) -> tuple[E.Ensemble, int]:
+        model = E.fit_ensemble(known(month))
+        model.version = f"{month:%Y-%m}"
+        return model, known(month).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        fitted = list(pool.map(fit, months))
+    rows = []
+    for month, own in zip(months, fitted):
+        test = ex.where(F.trunc("feature_date", "month") == F.lit(month))
+        for name, (model, n_train) in (("retrained", own), ("fixed", fitted[0])):
+            m = E.evaluate(model, test, k).first()
+            rows.append((month, name, n_train, m.n, m.positives, m.roc_auc, m.pr_auc, m.precision_at_k))
+    return spark.createDataFrame(rows, "month date, model string, n_train bigint, n bigint, positives bigint, "
+                                       "roc_auc double, pr_auc double, precision_at_k double")
+
+
 # ----------------------------------------------------------------------------- feature groups
 
 @dataclass(frozen=True)
@@ -359,6 +394,9 @@ def daily_batch_scoring(spark: SparkSession, base: str, feature_date: dt.date =
     event_cols = [c for c in t.scored_events.columns]
     key = ["user_id", "prod_id", "feature_date", "model_version"]
     append_new(spark, rows.select(*event_cols), history_path, key)
+    # A row whose preferred id was taken is stored under another one, which is the one to publish.
+    ids = stored_rows(spark.read.parquet(history_path), rows, key).select("id", *key)
+    rows = stored(rows.drop("id").join(ids, key), "stored_scores")
     if serving_root is None:
         serving_root = fresh_work_path(spark, "serving")
         write_version(spark, user_metrics(t.scored_events), serving_root)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from retentio.functions.text import collapse_spaces, nfc, norm_status, page_path
 from retentio.operators.clean import PAYMENT_STATUSES, plan_changes_typed
 from retentio.session import fresh_work_path
-from retentio.sources.snapshots import path_exists
+from retentio.sources.snapshots import path_exists, write_version
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
@@ -74,8 +74,9 @@ def clean_payments(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_payments(spark: SparkSession, payments: DataFrame, path: str,
                     quarantine_path: str) -> DataFrame:
+    """Load payments; rows with an unknown status go to a new version of the quarantine table."""
     good, bad = clean_payments(payments)
-    bad.write.mode("append").parquet(quarantine_path)
+    write_version(spark, bad, quarantine_path)
     write_partitions(good, path, "pay_date")
     return spark.read.parquet(path)
 
