@@ -34,6 +34,7 @@ from retentio.session import work_path
 from retentio.sources.snapshots import (
     append_new,
     path_exists,
+    possible_ids,
     read_latest,
     stored,
     stored_rows,
@@ -395,8 +396,9 @@ def daily_batch_scoring(spark: SparkSession, base: str, feature_date: dt.date =
     key = ["user_id", "prod_id", "feature_date", "model_version"]
     append_new(spark, rows.select(*event_cols), history_path, key)
     # A row whose preferred id was taken is stored under another one, which is the one to publish.
-    ids = stored_rows(spark.read.parquet(history_path), rows, key).select("id", *key)
-    rows = stored(rows.drop("id").join(ids, key), "stored_scores")
+    ids = stored_rows(spark.read.parquet(history_path), rows, key).select(F.col("id").alias("stored_id"), *key)
+    mine = F.array_contains(possible_ids(F.col("id")), F.col("stored_id"))
+    rows = stored(rows.join(ids, key).where(mine).withColumn("id", F.col("stored_id")).drop("stored_id"), "stored_scores")
     if serving_root is None:
         serving_root = fresh_work_path(spark, "serving")
         write_version(spark, user_metrics(t.scored_events), serving_root)

@@ -144,3 +144,12 @@ def test_tuning_and_retraining_store_loadable_models(spark, monkeypatch):
     assert row.month == month and 0 <= row.roc_auc <= 1
     for version in ("tuned-best", row.model_version):
         assert E.Ensemble.load(spark, models.model_root(spark, base), version).features == STATIC_FEATURES
+
+
+def test_retraining_is_compared_with_one_fit(spark, monkeypatch):
+    monkeypatch.setitem(gbdt.DEFAULT_PARAMS, "max_iter", 2)
+    months = [dt.date(2026, 11, 1), dt.date(2026, 12, 1)]
+    rows = {(r.month, r.model): r for r in models.retraining_benefit(spark, folder("sf0.001"), months).collect()}
+    first, fixed, anew = (rows[k] for k in ((months[0], "retrained"), (months[1], "fixed"), (months[1], "retrained")))
+    assert tuple(first)[2:] == tuple(rows[months[0], "fixed"])[2:]
+    assert first.n_train == fixed.n_train < anew.n_train and (fixed.n, fixed.positives) == (anew.n, anew.positives)
