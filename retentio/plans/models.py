@@ -8,10 +8,11 @@ import random
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retentio.operators import ensemble as E
@@ -20,13 +21,14 @@ from retentio.operators.features import PAYMENT_FEATURES, PLAN_FEATURES, STATIC_
 from retentio.operators.features import feature_table as build_feature_table
 from retentio.operators.metrics import kpi_gate
 from retentio.operators.recovery import RECOVERY_FEATURE, attach_recovery_feature
-from retentio.operators.sequences import STEP_FIELDS
+from retentio.operators.sequences import DEFAULT_STEPS, STEP_FIELDS
 from retentio.operators.sequences import build_sequences as build_seq
 from retentio.operators.spine import (
     DEFAULT_FEATURE_DATES,
     DEFAULT_HORIZON,
     churn_labels,
     label_dates,
+    live_spine,
     split_column,
 )
 from retentio.operators.state import merge_state
@@ -279,6 +281,45 @@ def retraining_benefit(spark: SparkSession, base: str, months: Sequence[dt.date]
                                        "roc_auc double, pr_auc double, precision_at_k double")
 
 
+FORECAST_HORIZONS = (7, 14, 21, 28)
+STEP_FEATURES = [f"{c}_{i}" for i in range(DEFAULT_STEPS) for c in STEP_FIELDS]
+
+
+def churn_time_forecast(spark: SparkSession, base: str, day: dt.date = dt.date(2026, 12, 2),
+                        horizons: Sequence[int] = FORECAST_HORIZONS, version: str = "churn-time",
+                        parallel: int = 4) -> DataFrame:
+    """For each subscription live on ``day``, its probability of ending within each of ``horizons`` days.
+
+    One tree model per horizon learns from the feature dates whose horizon ends by
+    ``day``, so nothing later counts.  It sees the static features and every value of the
+    daily sequence, and is stored under ``version``.  A longer horizon never gets a lower
+    probability than a shorter one.
+    """
+    t = Tables(spark, base)
+    state = merge_state(t.subscriptions)
+    dates = sorted({d for d in DEFAULT_FEATURE_DATES if d + dt.timedelta(days=min(horizons)) <= day} | {day})
+    days_left = F.date_diff("sbsc_end_dt", "feature_date").alias("label")
+    spine = live_spine(state, dates).select("sbsc_id", "feature_date", "user_id", "prod_id", days_left)
+    feats = build_feature_table(spine, t.payments, t.plan_changes, t.web_logs, dates)
+    seqs = build_seq(spine, state, t.payments, t.web_logs, dates).select(*E.KEYS, "seq")
+    steps = [F.col("seq")[i // len(STEP_FIELDS)][i % len(STEP_FIELDS)].alias(c) for i, c in enumerate(STEP_FEATURES)]
+    ex = stored(feats.join(seqs, list(E.KEYS)).select(*feats.columns, *steps), "forecast_examples")
+    live, seen = ex.where(F.col("feature_date") == F.lit(day)), [*STATIC_FEATURES, *STEP_FEATURES]
+
+    def forecast(horizon: int) -> DataFrame:
+        known = ex.where(F.date_add("feature_date", horizon) <= F.lit(day))
+        ends = F.coalesce(F.col("label") <= horizon, F.lit(False)).cast("int")
+        path = f"{model_root(spark, base)}/{version}/within-{horizon}"
+        gbdt.fit(known.withColumn("label", ends), features=seen).write().overwrite().save(path)
+        scored = gbdt.score(PipelineModel.load(path), live, "p_end", seen)
+        return scored.select("sbsc_id", F.lit(horizon).alias("horizon_days"), "user_id", "prod_id", "p_end")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = reduce(DataFrame.union, pool.map(forecast, horizons))
+    so_far = Window.partitionBy("sbsc_id").orderBy("horizon_days")
+    return rows.withColumn("p_end", F.max("p_end").over(so_far))
+
+
 # ----------------------------------------------------------------------------- feature groups
 
 @dataclass(frozen=True)
@@ -337,8 +378,6 @@ DEFAULT_RUN_AT = dt.datetime(2027, 1, 1)
 
 def live_examples(spark: SparkSession, base: str, feature_date: dt.date) -> DataFrame:
     """Every subscription live on ``feature_date`` with static features and sequence."""
-    from retentio.operators.spine import live_spine
-
     t = Tables(spark, base)
     state = merge_state(t.subscriptions)
     spine = live_spine(state, [feature_date]).select(

@@ -153,3 +153,20 @@ def test_retraining_is_compared_with_one_fit(spark, monkeypatch):
     first, fixed, anew = (rows[k] for k in ((months[0], "retrained"), (months[1], "fixed"), (months[1], "retrained")))
     assert tuple(first)[2:] == tuple(rows[months[0], "fixed"])[2:]
     assert first.n_train == fixed.n_train < anew.n_train and (fixed.n, fixed.positives) == (anew.n, anew.positives)
+
+
+def test_forecasts_rise_with_the_horizon_and_ignore_the_future(spark, monkeypatch, tmp_path):
+    monkeypatch.setitem(gbdt.DEFAULT_PARAMS, "max_iter", 3)
+    base, day = folder("sf0.001"), dt.date(2026, 12, 2)
+    before = {"payments": "paid_at", "plan_changes": "changed_at", "web_logs": "event_ts"}
+    for name, column in before.items():
+        rows = spark.read.parquet(f"{base}/{name}.parquet")
+        rows.where(F.to_date(column) <= F.lit(day)).write.parquet(f"{tmp_path}/{name}.parquet")
+    subs = spark.read.parquet(f"{base}/subscriptions.parquet")
+    later = F.col("sbsc_end_dt") > F.lit(day)
+    subs.withColumn("sbsc_end_dt", F.when(later, F.date_add("sbsc_end_dt", 900)).otherwise(F.col("sbsc_end_dt"))).write.parquet(
+        f"{tmp_path}/subscriptions.parquet")
+    got, cut = ({(r.sbsc_id, r.horizon_days): r.p_end for r in models.churn_time_forecast(spark, b, horizons=(7, 28)).collect()}
+                for b in (base, str(tmp_path)))
+    assert got == pytest.approx(cut, abs=1e-9) and len(got) > 100
+    assert all(0 <= p <= got[s, 28] <= 1 for (s, _), p in got.items())
