@@ -60,6 +60,7 @@ def read_by_header(spark: SparkSession, headers: dict[str, tuple[str, ...]], col
         schema = StructType([StructField(c, StringType()) for c in [*fields, _CORRUPT]])
         rows = (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", multi_line)
                 .option("columnNameOfCorruptRecord", _CORRUPT).csv(files))
+        rows = rows.where(F.col(_CORRUPT).isNull() | F.col(_CORRUPT).rlike(r"\S"))  # a line of blanks is no row
         own = [F.nullif(fields[names.index(c)], F.lit("")) if c in names else F.lit(None).cast("string") for c in columns]
         parts.append(rows.select(F.col("_metadata.file_path").alias("_file"), F.col(_CORRUPT).isNotNull().alias("_ragged"),
                                  *(value.alias(c) for value, c in zip(own, columns))))

@@ -35,7 +35,7 @@ def test_columns_are_matched_by_name_and_text_is_kept(load):
     at = dt.datetime(2026, 8, 1, 9, 30, 0, 123456)
     note = ' a, ""b"" \\ "" \\"" é한\nnext\n\n line '
     problems, table = load(
-        one=f'id,user_id,day,score,note,scored_at\n\n1,U1,2026-08-01,0.5,"{note}",2026-08-01T09:30:00.123456Z\n\n',
+        one=f'id,user_id,day,score,note,scored_at\n\n1,U1,2026-08-01,0.5,"{note}",2026-08-01T09:30:00.123456Z\n\n  \n',
         two='note,scored_at,score,id,day,user_id\r\n"",2026-08-01 18:30:00.123456+09,1.00005,2,,"\\"\r\n')
     assert problems == {"one": None, "two": None}
     assert table == [(1, "U1", dt.date(2026, 8, 1), Decimal("0.5000"), note.replace('""', '"'), at),
