@@ -8,7 +8,7 @@ put every row of a group in one task.  Instead
 
 1. rows are reduced to one row per (group, distinct score) with positive and
    negative counts (combined map-side);
-2. scores are cut into fixed buckets; a window over the per-bucket totals
+2. scores are cut into fixed or equally full buckets; a window over the per-bucket totals
    (at most ``buckets`` rows per group) gives the counts ranked above each
    bucket;
 3. a window partitioned by (group, bucket) finishes the running counts.
@@ -22,6 +22,7 @@ import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,13 +45,20 @@ def _ns_join(a: DataFrame, b: DataFrame, cols: Sequence[str], how: str = "inner"
     return a.join(b2, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
+def score_edges(df: DataFrame, score: str = "score", buckets: int = DEFAULT_BUCKETS) -> list[float]:
+    """Bounds that cut the scores into about equally full buckets, however they cluster."""
+    shares = [i / buckets for i in range(1, buckets)]
+    return df.select(F.col(score).cast("double").alias("_s")).approxQuantile("_s", shares, 0.5 / buckets)
+
+
 def curve_sums(df: DataFrame, group: Sequence[str], score: str = "score", label: str = "label",
-               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+               buckets: int = DEFAULT_BUCKETS, edges: Sequence[float] | None = None) -> DataFrame:
     """Per group: n, positives, negatives, roc_auc and pr_auc, exact.
 
     ``roc_auc`` is NULL without both classes, ``pr_auc`` NULL without positives.
     Scores are bucketed by ``floor(score * buckets)`` clamped to the bucket
-    range, which keeps the order of any real scores.
+    range, which keeps the order of any real scores.  Where scores cluster, give the
+    ``edges`` of buckets instead (see ``score_edges``); the result is the same.
     """
     group = list(group)
     s = df.select(*group, F.col(score).cast("double").alias("_s"),
@@ -58,7 +66,11 @@ def curve_sums(df: DataFrame, group: Sequence[str], score: str = "score", label:
     per_score = s.groupBy(*group, "_s").agg(F.sum("_y").alias("_p"),
                                             (F.count("*") - F.sum("_y")).alias("_n"))
     bucket = F.least(F.greatest(F.floor(F.col("_s") * buckets), F.lit(0)), F.lit(buckets - 1))
-    per_score = per_score.withColumn("_b", bucket.cast("int"))
+    if edges:
+        splits = [-float("inf"), *sorted(set(edges)), float("inf")]
+        per_score = Bucketizer(splits=splits, inputCol="_s", outputCol="_b").transform(per_score)
+    else:
+        per_score = per_score.withColumn("_b", bucket.cast("int"))
     per_bucket = per_score.groupBy(*group, "_b").agg(F.sum("_p").alias("_bp"),
                                                      F.sum("_n").alias("_bn"))
     gw = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
@@ -118,9 +130,10 @@ def log_loss(df: DataFrame, group: Sequence[str], score: str = "score",
 
 
 def compute_metrics(df: DataFrame, group: Sequence[str], k: int = 10, score: str = "score",
-                    label: str = "label", order: Sequence[Column] | None = None) -> DataFrame:
+                    label: str = "label", order: Sequence[Column] | None = None,
+                    edges: Sequence[float] | None = None) -> DataFrame:
     """n, positives, positive_rate, roc_auc, pr_auc and precision_at_k per group."""
-    sums = curve_sums(df, group, score, label)
+    sums = curve_sums(df, group, score, label, edges=edges)
     pk = precision_at_k(df, group, k, score, label, order).drop("k")
     out = _ns_join(sums, pk, list(group), "left")
     return out.select(*group, "n", "positives",

@@ -48,6 +48,16 @@ def test_roc_and_pr_auc_with_ties(ties):
     assert r["pr_auc"] == pytest.approx(0.7095238095, abs=1e-9)
 
 
+def test_clustered_scores_fill_buckets_evenly(spark):
+    df = spark.range(4000).select(F.lit("m").alias("g"), (0.3 + F.rand(1) / 1e5).alias("score"), (F.rand(2) < 0.3).cast("int").alias("label"))
+    df = df.union(df.limit(500)).checkpoint()
+    edges = metrics.score_edges(df, buckets=16)
+    sizes = np.histogram([r.score for r in df.collect()], [-np.inf, *edges, np.inf])[0]
+    assert len(sizes) == 16 and sizes.max() < 2 * 4500 / 16
+    plain, even = (metrics.curve_sums(df, ["g"], edges=e).first() for e in (None, edges))
+    assert tuple(plain)[:4] == tuple(even)[:4] and tuple(plain)[4:] == pytest.approx(tuple(even)[4:], abs=1e-12)
+
+
 def test_roc_auc_equals_pair_count(spark):
     rng = np.random.default_rng(3)
     rows = [("a", i, int(rng.random() < 0.3), float(round(rng.random(), 2))) for i in range(400)]
