@@ -4,12 +4,13 @@ A classifier taught by a labelled table gives every document a probability for
 each domain.  A document then counts towards all domains in those shares, and its
 rate says how often it is to appear.  The rates are the nonnegative solution of a
 least-squares fit of the expected tokens per domain to their targets, found by
-projected gradient steps.  A step needs only the domain totals from the cluster.
+accelerated projected gradient steps.  A step needs only the domain totals from the
+cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -33,12 +34,17 @@ def byte_features(text: str | None) -> tuple[np.ndarray, int]:
 
 @dataclass
 class DomainModel:
-    """Softmax weights over byte features, and the gradient steps taken so far."""
+    """Softmax weights over byte features, and the (momentum, gradient) steps taken so far.
+
+    After a fit, ``misses`` holds by how much of its target each domain's expected
+    tokens exceed (or, if negative, fall short of) it.
+    """
 
     domains: list[str]
     weights: np.ndarray
-    steps: list[np.ndarray] = field(default_factory=list)
+    steps: list[tuple[float, np.ndarray]] = field(default_factory=list)
     least_rate: float = 0.0
+    misses: dict[str, float] = field(default_factory=dict)
 
     def posteriors(self, features: np.ndarray) -> np.ndarray:
         z = features @ self.weights[:-1] + self.weights[-1]
@@ -47,9 +53,10 @@ class DomainModel:
 
     def rates(self, posteriors: np.ndarray) -> np.ndarray:
         """Rates after all steps; each step ends on the allowed side of the bound."""
-        rate = np.ones(len(posteriors))
-        for step in self.steps:
-            rate = np.maximum(self.least_rate, rate - posteriors @ step)
+        rate = before = np.ones(len(posteriors))
+        for momentum, step in self.steps:
+            ahead = rate + momentum * (rate - before)
+            rate, before = np.maximum(self.least_rate, ahead - posteriors @ step), rate
         return rate
 
 
@@ -134,21 +141,33 @@ def smoothed_targets(totals: dict[str, float], power: float, held: set[str] = fr
 
 
 def fit_rates(members: DataFrame, model: DomainModel, targets: dict[str, float], least_rate: float = 0.0,
-              tolerance: float = 1e-3, most_steps: int = 40) -> DomainModel:
+              tolerance: float = 1e-3, most_steps: int = 500) -> DomainModel:
     """The model with the steps that bring expected domain tokens to ``targets``.
 
     Each squared miss is weighed by the domain's size, so a full step never
-    overshoots.  Targets out of reach are approached as closely as possible.
+    overshoots.  The fit ends when every miss is within ``tolerance`` of its
+    domain's size, or when steps move no domain by a tenth of that any more:
+    targets that the least rate puts out of reach are then approached to within a few
+    percent of the closest totals possible (closer with a smaller ``tolerance``, which
+    takes more steps), and ``model.misses`` tells what remains.  It raises if
+    ``most_steps`` do not suffice.  A domain without a target is to vanish.
     """
     model.steps, model.least_rate = [], least_rate
     wanted = np.array([targets.get(d, 0.0) for d in model.domains])
-    now = size = expected_totals(members, model)
-    for _ in range(most_steps):
-        miss = (now - wanted) / np.maximum(size, 1.0)
-        if np.abs(miss).max() <= tolerance:
-            break
-        model.steps.append(miss)
-        now = expected_totals(members, model)
+    now = before = expected_totals(members, model)
+    size, pace, still = np.maximum(now, 1.0), 1.0, 0
+    while np.abs((now - wanted) / size).max() > tolerance and still < 3:
+        if len(model.steps) == most_steps:
+            raise RuntimeError(f"rates did not settle in {most_steps} steps")
+        faster = (1 + np.sqrt(1 + 4 * pace**2)) / 2
+        momentum = (pace - 1) / faster
+        ahead = now + momentum * (now - before)
+        model.steps.append((momentum, (ahead - wanted) / size))
+        now, before = expected_totals(members, model), now
+        worse = (((now - wanted)**2 - (before - wanted)**2) / size).sum() > 0
+        pace = 1.0 if worse else faster
+        still = still + 1 if np.abs((now - before) / size).max() <= tolerance / 10 else 0
+    model.misses = {d: float(n / w - 1) for d, n, w in zip(model.domains, now, wanted) if w > 0}
     return model
 
 
@@ -172,13 +191,17 @@ def copies(rate: Column, id_col: Column, key: Column) -> Column:
     return F.floor(rate + chance).cast("int")
 
 
-def mix(docs: DataFrame, labelled: DataFrame, power: float = 0.7, held: set[str] = frozenset(),
-        id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DomainModel]:
-    """Memberships of all documents and a model whose rates raise small domains, dropping nothing."""
+def mix(docs: DataFrame, labelled: DataFrame, targets: Callable[[dict[str, float]], dict[str, float]],
+        least_rate: float = 0.0, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DomainModel]:
+    """Memberships of all documents and a model whose rates bring the domains to their targets.
+
+    ``targets`` gets the present tokens of each domain and returns the wanted ones.
+    With a ``least_rate`` of 1 no document is dropped.
+    """
     model = train_classifier(docs, labelled, id_col, text_col)
     members = stored(memberships(docs, model, id_col, text_col), "memberships")
-    totals = dict(zip(model.domains, expected_totals(members, model)))
-    return members, fit_rates(members, model, smoothed_targets(totals, power, held), least_rate=1.0)
+    totals = dict(zip(model.domains, expected_totals(members, model).tolist()))
+    return members, fit_rates(members, model, targets(totals), least_rate)
 
 
 def repeat_documents(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -57,14 +57,22 @@ def graded_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
         "id", F.concat("lang", F.lit(":"), F.col("quality").cast("string")).alias("domain"))
 
 
-#: Low-grade text keeps its present amount when smaller languages are raised.
-LOW_GRADES = {f"{lang}:0" for lang in ("en", "de", "fr", "es")}
+def raised_languages(totals: dict[str, float]) -> dict[str, float]:
+    """Targets that raise smaller languages and shrink none; low-grade text keeps its present amount."""
+    return mixing.smoothed_targets(totals, power=0.7, held={d for d in totals if d.endswith(":0")})
+
+
+def balanced_languages(totals: dict[str, float]) -> dict[str, float]:
+    """The same targets at the present size of the whole, so that larger languages give way."""
+    raised = raised_languages(totals)
+    scale = sum(totals.values()) / max(sum(raised.values()), 1.0)
+    return {d: t * scale for d, t in raised.items()}
 
 
 def mixing_rates(spark: SparkSession, base: str) -> DataFrame:
-    """How often each document is to appear so that smaller languages gain weight."""
+    """How often each document is to appear so that languages are better balanced at an unchanged total."""
     docs = read(spark, base, "documents")
-    members, model = mixing.mix(docs, graded_languages(spark, docs, base), held=LOW_GRADES)
+    members, model = mixing.mix(docs, graded_languages(spark, docs, base), balanced_languages)
     rates = mixing.document_rates(members, model)
     return rates.select(F.col("id").alias("doc_id"), "n_tokens", "domain", "posteriors", "rate",
                         mixing.copies(F.col("rate"), F.col("id"), F.col("key")).alias("copies"))

@@ -93,6 +93,27 @@ def test_mixing_reaches_the_targets(spark):
     assert 2.7 < counts < 3.3
 
 
+@pytest.mark.parametrize("least_rate", [0.0, 1.0])
+def test_targets_out_of_reach_are_approached_as_closely_as_possible(spark, least_rate):
+    """The fit ends where a plain solver ends that takes many more steps, within 2 % of each domain."""
+    rng = np.random.default_rng(3)
+    shares, tokens = rng.dirichlet([0.4] * 3, 300), rng.integers(0, 200, 300)
+    rows = [(i, 0, int(n), p.tolist()) for i, (p, n) in enumerate(zip(shares, tokens))]
+    members = spark.createDataFrame(rows, "id long, key long, n_tokens long, posteriors array<double>")
+    model = mixing.DomainModel(["a", "b", "c"], np.zeros((mixing.FEATURES + 1, 3), np.float32))
+    present = tokens @ shares
+    wanted = present * [0.2, 0.7, 1.5]
+    mixing.fit_rates(members, model, dict(zip("abc", wanted)), least_rate)
+    rates = np.ones(300)
+    for _ in range(20_000):
+        rates = np.maximum(least_rate, rates - shares @ (((rates * tokens) @ shares - wanted) / present))
+
+    found = model.rates(shares)
+    reached, best = (found * tokens) @ shares, (rates * tokens) @ shares
+    assert found.min() >= least_rate and (np.abs(reached - best) <= 0.02 * present).all()
+    assert np.allclose([model.misses[d] for d in "abc"], reached / wanted - 1)
+
+
 def test_archive_round_trip_marks_revisits(spark, tmp_path):
     pages = [(1, "http://a/", "same"), (5, "http://b/\r\nX: y", "same"), (3, "http://c/WARC/1.1", "sa\r\n\r\nme é\0"), (4, "u", None), (2, "v", "")]
     path = str(tmp_path / "archive")
