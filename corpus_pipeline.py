@@ -27,7 +27,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated so that smaller languages gain weight; none is dropped."""
     labelled = queries.graded_languages(spark, docs, sf_dir)
-    _, model = mixing.mix(docs, labelled, held=queries.LOW_GRADES)
+    _, model = mixing.mix(docs, labelled, queries.raised_languages, least_rate=1.0)
     return mixing.repeat_documents(docs, model)
 
 
