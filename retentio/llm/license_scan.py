@@ -57,7 +57,7 @@ def template_minima(known: DataFrame, bands: int) -> DataFrame:
     longest = known.agg(F.max(F.size("wanted"))).first()[0] or 0
     return (rows.withColumn("shingle", least["shingle"])
             .select("template", "shingle", (F.array_position("wanted", F.col("shingle")) - 1).alias("place"))
-            .distinct().withColumn("longest", F.lit(longest)))
+            .distinct().coalesce(1).withColumn("longest", F.lit(longest)))
 
 
 def text_windows(hashes: DataFrame, step: int) -> DataFrame:
@@ -84,7 +84,7 @@ def scan(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col
                          F.transform(F.coalesce(phrases, F.array()), word_array).alias("phrases"))
         .select("license_id", shingles(F.col("words"), shingle_words).alias("wanted"),
                 F.flatten(F.transform("phrases", lambda p: shingles(p, shingle_words))).alias("needed"))
-        .where(F.size("wanted") > 0).distinct().withColumn("template", F.monotonically_increasing_id()), "templates")
+        .where(F.size("wanted") > 0).coalesce(1).withColumn("template", F.monotonically_increasing_id()), "templates")
     minima = stored(template_minima(known, bands), "template-minima")
     found = minima.select("shingle", "longest").distinct().limit(MOST_TEMPLATES * bands + 1).collect()
     if len(found) > MOST_TEMPLATES * bands:
