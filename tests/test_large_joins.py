@@ -13,3 +13,8 @@ def planned(df) -> str:
 def test_recoveries_are_not_broadcast(spark):
     plan = planned(prepare.recovery_feature(spark, folder("sf0.001")))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_idle_days_are_filled_in_after_the_join(spark):
+    before, joined = planned(prepare.build_sequences(spark, folder("sf0.001"))).split("SortMergeJoin", 1)
+    assert "transform(" in before and "transform(" not in joined
