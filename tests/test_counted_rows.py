@@ -41,3 +41,8 @@ def test_lstm_reads_equal_sequences_once(spark, monkeypatch):
     start = lstm.init_weights(2, 1)
     _, loss = lstm.train(rows, start, epochs=1)
     assert given == [3] and abs(loss - gradient(rows, start)[1]) < 1e-12
+
+
+def test_trees_split_bins_by_order(spark):
+    rows = spark.range(300).select(F.col("id") % 6, (F.col("id") % 2).alias("label")).toDF("x", "label")
+    assert " in {" not in gbdt.fit(rows, SMALL, ["x"]).stages[-1].toDebugString
