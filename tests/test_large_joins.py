@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from retentio.plans import prepare
+from retentio.plans import models, prepare
 from tests.conftest import folder
 
 
@@ -18,3 +18,9 @@ def test_recoveries_are_not_broadcast(spark):
 def test_idle_days_are_filled_in_after_the_join(spark):
     before, joined = planned(prepare.build_sequences(spark, folder("sf0.001"))).split("SortMergeJoin", 1)
     assert "transform(" in before and "transform(" not in joined
+
+
+def test_examples_are_not_broadcast(spark):
+    joins = [line for line in planned(models.examples(spark, folder("sf0.001"), recovery=True)).splitlines()
+             if "BroadcastHashJoin" in line]
+    assert not [line for line in joins if "feature_date" in line]
