@@ -46,3 +46,11 @@ def test_lstm_reads_equal_sequences_once(spark, monkeypatch):
 def test_trees_split_bins_by_order(spark):
     rows = spark.range(300).select(F.col("id") % 6, (F.col("id") % 2).alias("label")).toDF("x", "label")
     assert " in {" not in gbdt.fit(rows, SMALL, ["x"]).stages[-1].toDebugString
+
+
+def test_all_columns_are_counted_by_one_aggregate(spark, monkeypatch):
+    data = spark.range(600).select((F.col("id") % 3).cast("double").alias("few"), (F.col("id") / 2).alias("many"))
+    counts, count = [], F.approx_count_distinct
+    monkeypatch.setattr(F, "approx_count_distinct", lambda *a: counts.append(a) or count(*a))
+    few, many = gbdt.bin_edges(data, ["few", "many"], 16)
+    assert len(counts) == 1 and few[1:-1] == [0.5, 1.5] and 12 <= len(many) <= 18
