@@ -7,6 +7,8 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from retentio.operators import gbdt, lstm
+from retentio.operators.features import STATIC_FEATURES
+from retentio.plans import models
 
 SMALL = {"max_iter": 2, "max_depth": 2}
 
@@ -54,3 +56,15 @@ def test_all_columns_are_counted_by_one_aggregate(spark, monkeypatch):
     monkeypatch.setattr(F, "approx_count_distinct", lambda *a: counts.append(a) or count(*a))
     few, many = gbdt.bin_edges(data, ["few", "many"], 16)
     assert len(counts) == 1 and few[1:-1] == [0.5, 1.5] and 12 <= len(many) <= 18
+
+
+def test_trials_share_their_counted_rows(spark, monkeypatch):
+    binned, bin_rows = [], gbdt.bin_rows
+    monkeypatch.setattr(gbdt, "bin_rows", lambda *a: binned.append(1) or bin_rows(*a))
+    monkeypatch.setitem(gbdt.DEFAULT_PARAMS, "max_iter", 1)
+    static = [(F.col("id") % 4).alias(c) for c in STATIC_FEATURES]
+    step = F.array(*[(F.col("id") % n).cast("double") for n in (2, 3, 5)])
+    rows = spark.range(200).select(F.col("id").alias("sbsc_id"), F.lit("2026-08-05").cast("date").alias("feature_date"),
+                                   (F.col("id") % 2).cast("int").alias("label"), F.array(step).alias("seq"), *static)
+    found = models.try_settings(rows, rows, [(0, 2, 0.1, 2), (1, 3, 0.1, 4)], k=5, parallel=2)
+    assert len(binned) == 1 and [r[0] for r in found] == [0, 1]
