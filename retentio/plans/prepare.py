@@ -13,6 +13,7 @@ from retentio.operators.recovery import RECOVERY_FEATURE, attach_recovery_featur
 from retentio.operators.spine import (
     DEFAULT_FEATURE_DATES,
     DEFAULT_HORIZON,
+    churn_label,
     churn_labels,
     label_dates,
     live_spine,
@@ -117,8 +118,8 @@ def behavior_features(spark: SparkSession, base: str,
 def feature_table(spark: SparkSession, base: str,
                   dates: Sequence[dt.date] = DEFAULT_FEATURE_DATES) -> DataFrame:
     t = Tables(spark, base)
-    return feat.feature_table(labels(spark, base, dates), t.payments, t.plan_changes,
-                              t.web_logs, label_dates(dates))
+    return feat.feature_table(current_state(spark, base), t.payments, t.plan_changes,
+                              t.web_logs, label_dates(dates), churn_label())
 
 
 def daily_activity(spark: SparkSession, base: str) -> DataFrame:

@@ -24,3 +24,8 @@ def test_examples_are_not_broadcast(spark):
     joins = [line for line in planned(models.examples(spark, folder("sf0.001"), recovery=True)).splitlines()
              if "BroadcastHashJoin" in line]
     assert not [line for line in joins if "feature_date" in line]
+
+
+def test_subscriptions_get_their_dates_after_the_joins(spark):
+    for rows in (models.examples, prepare.feature_table, prepare.build_sequences):
+        assert "Generate " in planned(rows(spark, folder("sf0.001"))).split("SortMergeJoin", 1)[0]
