@@ -86,6 +86,11 @@ def test_top_factors_are_score_differences(spark, trained):
     assert gap == pytest.approx(top.contribution, abs=1e-9)
 
 
+def test_scored_examples_are_built_once(spark, trained):
+    scored = models.ensemble_score(spark, trained[0], version="small")
+    assert not [f for f in scored.inputFiles() if "payments.parquet" in f]
+
+
 def test_batch_scoring_adds_each_score_once(spark, trained):
     base, _, _ = trained
     history = fresh_work_path(spark, "history")
