@@ -131,6 +131,5 @@ def build_sequences(spark: SparkSession, base: str,
                     dates: Sequence[dt.date] = DEFAULT_FEATURE_DATES,
                     steps: int = seq.DEFAULT_STEPS) -> DataFrame:
     t = Tables(spark, base)
-    state = current_state(spark, base)
-    lab = churn_labels(state, dates)
-    return seq.build_sequences(lab, state, t.payments, t.web_logs, label_dates(dates), steps)
+    return seq.build_sequences(churn_label(), current_state(spark, base), t.payments, t.web_logs,
+                               label_dates(dates), steps)

@@ -29,3 +29,7 @@ def test_examples_are_not_broadcast(spark):
 def test_subscriptions_get_their_dates_after_the_joins(spark):
     for rows in (models.examples, prepare.feature_table, prepare.build_sequences):
         assert "Generate " in planned(rows(spark, folder("sf0.001"))).split("SortMergeJoin", 1)[0]
+
+
+def test_sequences_read_each_table_once(spark):
+    assert planned(prepare.build_sequences(spark, folder("sf0.001"))).count("FileScan") == 3
